@@ -25,6 +25,7 @@ open element is ignored.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -80,13 +81,97 @@ class _TreeBuilder(HTMLParser):
         self._open[-1].children.append(data)
 
 
-def parse_document(html: str) -> _Node:
+def parse_document_stdlib(html: str) -> _Node:
+    """Tree of ``html`` built from the standard library's tokenizer (the reference path)."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
     return builder.root
 
 
+# At each '<', one compiled pattern recognises the markup token; text between tokens is data.
+_TOKEN = re.compile(
+    r"""<(?:!--.*?(?:--!?>|\Z)
+      | ![^>]*(?:>|\Z)
+      | \?[^>]*(?:>|\Z)
+      | /([a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)
+      | ([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*)>)
+    """,
+    re.S | re.X,
+)
+_ATTR = re.compile(r"""([^\s=/>][^\s=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_RAW_TEXT = ("script", "style")
+_RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])[^>]*>?" % t, re.I) for t in _RAW_TEXT}
+
+
+def _text(s: str) -> str:
+    return unescape(s) if "&" in s else s
+
+
+def _attrs(text: str) -> dict[str, str]:
+    out: dict[str, str] = {}
+    if not text or text.isspace() or text.strip() == "/":
+        return out
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name == "/":
+            continue
+        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+        out.setdefault(name, _text(value) if value else "")
+    return out
+
+
+def parse_document(html: str) -> _Node:
+    """Tree of ``html`` from a single-pattern tokenizer, with the same tree rules as the reference path."""
+    root = _Node("#root", {}, None)
+    open_ = [root]
+    cur = root
+    pos = 0
+    n = len(html)
+    find = html.find
+    match = _TOKEN.match
+    while pos < n:
+        lt = find("<", pos)
+        if lt < 0:
+            cur.children.append(_text(html[pos:]))
+            break
+        m = match(html, lt)
+        if m is None:
+            # A '<' that starts no markup is text.
+            nxt = find("<", lt + 1)
+            stop = n if nxt < 0 else nxt
+            cur.children.append(_text(html[pos:stop]))
+            pos = stop
+            continue
+        if lt > pos:
+            cur.children.append(_text(html[pos:lt]))
+        pos = m.end()
+        end_tag, start_tag, raw = m.group(1, 2, 3)
+        if start_tag is not None:
+            tag = start_tag.lower()
+            node = _Node(tag, _attrs(raw), cur)
+            cur.children.append(node)
+            if tag in VOID_TAGS or raw.endswith("/"):
+                continue
+            if tag in _RAW_END:
+                close = _RAW_END[tag].search(html, pos)
+                stop = close.start() if close else n
+                if stop > pos:
+                    node.children.append(html[pos:stop])
+                pos = close.end() if close else n
+                continue
+            open_.append(node)
+            cur = node
+        elif end_tag is not None:
+            tag = end_tag.lower()
+            for i in range(len(open_) - 1, 0, -1):
+                if open_[i].tag == tag:
+                    del open_[i:]
+                    cur = open_[-1]
+                    break
+    return root
+
+
 def _iter_elements(node: _Node):
     """Descendant elements in document order (iterative, so deep pages cannot overflow)."""
     stack = list(reversed([c for c in node.children if isinstance(c, _Node)]))
@@ -196,10 +281,24 @@ def _expand(rows):
     return [[slots.get(i) for i in range(max(slots) + 1)] if slots else [] for slots in grid]
 
 
+def _cell_text(td: _Node) -> str | None:
+    kids = td.children
+    if all(isinstance(k, str) for k in kids):
+        return cell_value(" ".join(kids))
+    return cell_value(" ".join(_strings(td, True)))
+
+
 def _section(rows):
     return _expand(
         [
-            [(cell_value(" ".join(_strings(td, True))), _span(td, "rowspan"), _span(td, "colspan")) for td in _cells(tr)]
+            [
+                (
+                    _cell_text(td),
+                    _span(td, "rowspan") if "rowspan" in td.attrs else 1,
+                    _span(td, "colspan") if "colspan" in td.attrs else 1,
+                )
+                for td in _cells(tr)
+            ]
             for tr in rows
         ]
     )
@@ -225,12 +324,13 @@ def _is_panel(el: _Node) -> bool:
     return el.attrs.get("class", "").split() == PANEL_CLASSES
 
 
-def read_panels(html: str, titles: frozenset[str] | None = None):
+def read_panels(html: str, titles: frozenset[str] | None = None, tree=None):
     """All panels of a page as dicts; ``titles`` limits which tables are read.
 
-    Raises whatever the tokenizer raises on a page it cannot read at all.
+    ``tree`` builds the document tree (default: the fast tokenizer). Raises
+    whatever the tokenizer raises on a page it cannot read at all.
     """
-    root = parse_document(html)
+    root = (tree or parse_document)(html)
     panels = []
     idx = 0
     for el in _iter_elements(root):

@@ -86,7 +86,23 @@ def parse_pages(
     out_schema = StructType(
         fields + [StructField("parse_ok", BooleanType()), PANELS_FIELD]
     )
-    return pages.select(*keep, html_col).mapInArrow(_parser(html_col, keep, title_set), out_schema)
+    source = spread_for_parse(pages.select(*keep, html_col))
+    return source.mapInArrow(_parser(html_col, keep, title_set), out_schema)
+
+
+def spread_for_parse(pages: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    A large archive already scans as many splits, and is parsed where it is
+    read; only an input with fewer splits than the cluster has cores (a small
+    table stored as one row group) is spread out first, so the HTML shuffle
+    happens only when the data is small.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= target:
+        return pages
+    key = "page_id" if "page_id" in pages.columns else pages.columns[0]
+    return pages.repartition(target, key)
 
 
 def extract_panels(parsed: DataFrame, id_cols: Iterable[str] = ("page_id",)) -> DataFrame:
