@@ -73,6 +73,7 @@ def parse_pages(
     keep: Iterable[str] = ("page_id",),
     titles: Iterable[str] | None = None,
     html_col: str = "html",
+    spread: bool = True,
 ) -> DataFrame:
     """Parse each page's panels: ``keep`` columns, ``parse_ok`` and ``panels``.
 
@@ -86,7 +87,9 @@ def parse_pages(
     out_schema = StructType(
         fields + [StructField("parse_ok", BooleanType()), PANELS_FIELD]
     )
-    source = spread_for_parse(pages.select(*keep, html_col))
+    source = pages.select(*keep, html_col)
+    if spread and not source.isStreaming:
+        source = spread_for_parse(source)
     return source.mapInArrow(_parser(html_col, keep, title_set), out_schema)
 
 
