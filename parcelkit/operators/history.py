@@ -18,13 +18,19 @@ def distinct_fetch_fields(pages: DataFrame, spec: list[FieldRule] = PARCEL_SPEC)
 
 
 def record_history(pages: DataFrame, spec: list[FieldRule] = PARCEL_SPEC) -> DataFrame:
+    """Versions of each url's field texts, parsing the pages first."""
+    return history_from_fields(page_fields(pages, spec), spec)
+
+
+def history_from_fields(fields: DataFrame, spec: list[FieldRule] = PARCEL_SPEC) -> DataFrame:
     """Versions of each url's field texts: ``url, version, page_id, valid_from, valid_to, is_current``.
 
-    A fetch starts a version when it is the url's first usable fetch or any
-    field text differs from the previous fetch's (NULL counts as a value).
+    ``fields`` holds the field texts of usable fetches (copies allowed). A
+    fetch starts a version when it is the url's first usable fetch or any field
+    text differs from the previous fetch's (NULL counts as a value).
     """
     names = [r.name for r in spec]
-    fetches = distinct_fetch_fields(pages, spec).select(
+    fetches = fields.dropDuplicates(["page_id"]).select(
         "url", "page_id", "fetched_at", F.struct(*names).alias("fp")
     )
     with_prev = with_neighbour(fetches, "url", ORDER, ["fp"])
@@ -50,8 +56,13 @@ BILLING_SPEC = [r for r in PARCEL_SPEC if r.name in ("total_billed", "total_unpa
 
 
 def billing_changes(pages: DataFrame) -> DataFrame:
-    """Consecutive usable fetches of a url whose billed or unpaid text differs."""
-    fetches = distinct_fetch_fields(pages, BILLING_SPEC).select(
+    """Billing changes between successive usable fetches, parsing only the Billing panels."""
+    return billing_changes_from_fields(page_fields(pages, BILLING_SPEC))
+
+
+def billing_changes_from_fields(fields: DataFrame) -> DataFrame:
+    """Consecutive usable fetches of a url whose billed or unpaid text differs (copies allowed)."""
+    fetches = fields.dropDuplicates(["page_id"]).select(
         "url", "page_id", "fetched_at", "total_billed", "total_unpaid"
     )
     paired = with_neighbour(fetches, "url", ORDER, ["page_id", "total_billed", "total_unpaid"])

@@ -22,7 +22,7 @@ from parcelkit.operators.sampling import head, random_sample, stride_sample
 from parcelkit.operators.slices import assign_batches, batch_progress as slice_progress
 from parcelkit.operators.worklist import listing_keys as keys_of_listing
 from parcelkit.operators.worklist import worklist as build_work
-from parcelkit.plans.tax_run import TaxRun, run_tax_job
+from parcelkit.plans.tax_run import TaxRun, open_run, run_tax_job
 from parcelkit.session import new_work_dir, tune
 from parcelkit.sources import csv_io
 from parcelkit.sources.tables import read_archive, read_listing, read_pages, read_townships
@@ -34,11 +34,6 @@ _runs: dict[tuple[str, str], str] = {}
 _runs_lock = threading.Lock()
 
 
-def _open_run(spark: SparkSession, out: str) -> TaxRun:
-    outcomes = spark.read.parquet(f"{out}/outcomes")
-    return TaxRun(out, outcomes, spark.read.parquet(f"{out}/records"), spark.read.parquet(f"{out}/rejects"))
-
-
 def tax_run(spark: SparkSession, folder: str, fresh: bool = False) -> TaxRun:
     """The session's run of the batch job over ``folder`` (run once, then reused)."""
     tune(spark)
@@ -46,7 +41,7 @@ def tax_run(spark: SparkSession, folder: str, fresh: bool = False) -> TaxRun:
     with _runs_lock:
         out = None if fresh else _runs.get(key)
     if out is not None:
-        return _open_run(spark, out)
+        return open_run(spark, out)
     run = run_tax_job(spark, read_listing(spark, folder), read_pages(spark, folder))
     with _runs_lock:
         _runs[key] = run.out_dir
@@ -134,11 +129,25 @@ def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pg.orphan_pages(read_pages(spark, folder), _work(spark, folder))
 
 
+_parsed: dict[tuple[str, str], str] = {}
+
+
 def _parsed_stored_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct stored page with a body, parsed (copies collapsed after the parse)."""
+    """Every distinct stored page with a body, parsed once per session and written as a table.
+
+    Copies of a page_id are collapsed after the parse, on the parsed rows.
+    """
     tune(spark)
-    pages = read_pages(spark, folder).where(F.col("html").isNotNull())
-    return parse_pages(pages, keep=["page_id", "url", "http_status"]).dropDuplicates(["page_id"])
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    with _runs_lock:
+        out = _parsed.get(key)
+    if out is None:
+        out = new_work_dir(spark, "parsed-pages")
+        pages = read_pages(spark, folder).where(F.col("html").isNotNull())
+        parse_pages(pages, keep=["page_id", "url", "http_status"]).dropDuplicates(["page_id"]).write.parquet(out)
+        with _runs_lock:
+            _parsed[key] = out
+    return spark.read.parquet(out)
 
 
 def page_panels(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,15 +184,14 @@ def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versioned field history per url, written as a table under the work folder."""
-    tune(spark)
+    fields = tax_run(spark, folder).fetch_fields
     out = new_work_dir(spark, "record-history")
-    history.record_history(read_pages(spark, folder)).write.mode("overwrite").parquet(out)
+    history.history_from_fields(fields).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def billing_changes_between_fetches(spark: SparkSession, folder: str) -> DataFrame:
-    tune(spark)
-    return history.billing_changes(read_pages(spark, folder))
+    return history.billing_changes_from_fields(tax_run(spark, folder).fetch_fields)
 
 
 def spec_driven_extraction(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ Plan:
 3. one left join of the worklist to that per-url table (adaptive execution
    splits a url that many worklist rows share);
 4. all-or-nothing validation gives one outcome per worklist row;
-5. outcomes are written once to the shared work folder (cutting lineage, so a
-   lost executor never re-parses pages), and both sinks read that table.
+5. the parsed field texts of every usable fetch and the outcomes are written
+   once to the shared work folder (cutting lineage, so a lost executor never
+   re-parses pages); both sinks and later reports read those tables.
 """
 
 from __future__ import annotations
@@ -34,10 +35,14 @@ def tax_outcomes(
     base_url: str = DEFAULT_BASE_URL,
     skip_lines: int = 0,
     work: DataFrame | None = None,
+    fields: DataFrame | None = None,
 ) -> DataFrame:
-    """One outcome per worklist row: worklist columns, the chosen page, field texts, ``error``."""
+    """One outcome per worklist row: worklist columns, the chosen page, field texts, ``error``.
+
+    ``fields`` may carry already parsed fetch fields (see ``page_fields``).
+    """
     wl = work if work is not None else worklist(listing, codes, base_url, skip_lines)
-    latest = latest_page_fields(page_fields(pages, spec))
+    latest = latest_page_fields(fields if fields is not None else page_fields(pages, spec))
     return validate_records(wl.join(latest, "url", "left"))
 
 
@@ -49,6 +54,7 @@ class TaxRun:
     outcomes: DataFrame
     records: DataFrame
     rejects: DataFrame
+    fetch_fields: DataFrame
 
 
 def write_outcomes(outcomes: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -69,15 +75,24 @@ def run_tax_job(
     Overwriting a previous run's folder gives the same tables.
     """
     out = (out_dir or new_work_dir(spark, "tax-run")).rstrip("/")
-    staged = write_outcomes(tax_outcomes(listing, pages, spec), f"{out}/outcomes", mode)
+    page_fields(pages, spec).write.mode(mode).parquet(f"{out}/fetch_fields")
+    fields = spark.read.parquet(f"{out}/fetch_fields")
+    staged = write_outcomes(tax_outcomes(listing, pages, spec, fields=fields), f"{out}/outcomes", mode)
     records, rejects = route_outcomes(staged, spec)
     records.write.mode(mode).parquet(f"{out}/records")
     rejects.write.mode(mode).parquet(f"{out}/rejects")
+    return open_run(spark, out)
+
+
+def open_run(spark: SparkSession, out: str) -> TaxRun:
+    """The tables a finished run wrote under ``out``."""
+    read = spark.read.parquet
     return TaxRun(
         out,
-        staged,
-        spark.read.parquet(f"{out}/records"),
-        spark.read.parquet(f"{out}/rejects"),
+        read(f"{out}/outcomes"),
+        read(f"{out}/records"),
+        read(f"{out}/rejects"),
+        read(f"{out}/fetch_fields"),
     )
 
 

@@ -154,9 +154,10 @@ def current_latest_pages(spark: SparkSession, out: str) -> DataFrame:
 
 def page_fields_state(page_stream: DataFrame, spec: list[FieldRule] = PARCEL_SPEC) -> DataFrame:
     """Streaming per-url state: the field texts of the latest usable fetch seen so far."""
-    parsed = parse_pages(
-        page_stream.where(is_usable()), keep=["page_id", "url", "fetched_at"], titles=spec_titles(spec), spread=False
-    )
+    usable = page_stream.where(is_usable())
+    # A landed file is one task; spread each micro-batch over the cores before the parse.
+    usable = usable.repartition(page_stream.sparkSession.sparkContext.defaultParallelism, "page_id")
+    parsed = parse_pages(usable, keep=["page_id", "url", "fetched_at"], titles=spec_titles(spec), spread=False)
     fields = assemble_fields(parsed, spec)
     cols = [c for c in fields.columns if c != "url"]
     return (
