@@ -188,3 +188,21 @@ def distinct_parcels_approx(listing: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.approx_count_distinct(F.when(p.isNotNull() & (p != ""), p), rsd).alias("n_parcels_approx"),
     )
+
+
+def tax_computation_check(records: DataFrame, tolerance: str = "0.01") -> DataFrame:
+    """Records whose printed total tax differs from net taxable value times the rate (per 100).
+
+    ``expected_tax`` is ``round(net_taxable * tax_rate / 100, 2)``; rows differ
+    when ``|total_tax - expected_tax|`` exceeds ``tolerance``. Rows with any of
+    the three amounts missing are listed with a NULL difference, since they
+    cannot be checked.
+    """
+    r = distinct_records(records)
+    expected = F.round(F.col("net_taxable") * F.col("tax_rate") / F.lit(100), 2).cast("decimal(18,2)")
+    diff = (F.col("total_tax") - expected).cast("decimal(19,2)")
+    out = r.select(
+        "parcel_number", "year", "township", "net_taxable", "tax_rate", "total_tax",
+        expected.alias("expected_tax"), diff.alias("difference"),
+    )
+    return out.where(F.col("difference").isNull() | (F.abs("difference") > F.lit(tolerance).cast("decimal(19,2)")))

@@ -390,3 +390,8 @@ def slice_cumulative_profiles(spark: SparkSession, folder: str) -> DataFrame:
     profiles = spark.read.parquet(f"{out}/profiles")
     stat_cols = [f.name for f in schemas.PROFILE.fields]
     return profiles.select(F.col("slice").cast("int").alias("slice"), "side", *stat_cols)
+
+
+def tax_computation_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose total tax does not equal net taxable value times the tax rate per 100."""
+    return reports.tax_computation_check(_records(spark, folder))

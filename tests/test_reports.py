@@ -213,3 +213,18 @@ def test_page_tables_last_usable_title_wins(spark):
     assert got == want
     cells = q.page_table_cells(spark, FOLDER)
     assert cells.where("row = -1 AND text IS DISTINCT FROM header").count() == 0
+
+
+def test_tax_computation_check(spark, distinct):
+    from decimal import ROUND_HALF_UP
+
+    want = []
+    for r in distinct.itertuples(index=False):
+        if r.net_taxable is None or r.tax_rate is None or r.total_tax is None:
+            want.append((r.parcel_number, r.year))
+            continue
+        exp = (r.net_taxable * r.tax_rate / 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        if abs(r.total_tax - exp) > Decimal("0.01"):
+            want.append((r.parcel_number, r.year))
+    got = [(r["parcel_number"], r["year"]) for r in q.tax_computation_check(spark, FOLDER).collect()]
+    assert sorted(got) == sorted(want)
