@@ -12,9 +12,9 @@ Scale notes:
   unpivoted columns, which combines map-side, so one value holding a third of
   all rows is pre-aggregated before the shuffle;
 * exact quartiles never gather a group's values in one task: values are
-  range-partitioned and sorted, each partition's rank offset comes from a tiny
-  per-partition count table, and only the (at most six) rows at the needed
-  ranks per column are kept;
+  counted per distinct value (map-side), the distinct values are
+  range-partitioned and ranked, each partition's rank offset comes from a tiny
+  per-partition table, and only the values covering the needed ranks are kept;
 * :func:`profile` with ``approx=True`` uses ``percentile_approx`` instead.
 """
 
@@ -39,7 +39,6 @@ from parcelkit import schemas
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 QUARTILES = (0.25, 0.5, 0.75)
-_LOCAL_BITS = 33
 
 
 def is_numeric(df: DataFrame, column: str) -> bool:
@@ -109,54 +108,54 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles by linear interpolation at rank ``(n - 1) * q``, per group.
 
-    Meant for few groups (such as the columns of a profile): the per-partition
-    rank table has at most ``groups + partitions`` rows and is broadcast.
-    Returns ``group_col`` and ``q0, q1, ...`` as doubles.
+    Values are first counted per ``(group, value)`` (combined map-side, so a
+    value repeated in a third of all rows is one row), the distinct values are
+    range-partitioned and ranked, and only the values covering the needed ranks
+    are kept. Meant for few groups (such as the columns of a profile): the
+    per-partition rank table has at most ``groups + partitions`` rows and is
+    broadcast. Returns ``group_col`` and ``q0, q1, ...`` as doubles.
     """
     n_parts = num_partitions or int(long.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     vals = long.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v")).where(
         F.col("v").isNotNull()
     )
-    ranged = (
-        vals.repartitionByRange(n_parts, "g", "v")
-        .sortWithinPartitions("g", "v")
-        .withColumn("_id", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_id", _LOCAL_BITS))
-        .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    )
-    per_part = ranged.groupBy("g", "_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
-    )
+    counts = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(n_parts, "g", "v").withColumn("_part", F.spark_partition_id())
+    upto = Window.partitionBy("g", "_part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("_cum", F.sum("_n").over(upto))
+    per_part = ranged.groupBy("g", "_part").agg(F.sum("_n").alias("_pn"))
     before = Window.partitionBy("g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
         "g",
         "_part",
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        F.sum("_n").over(Window.partitionBy("g")).alias("_total"),
+        F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_off"),
+        F.sum("_pn").over(Window.partitionBy("g")).alias("_total"),
     )
-    ranked = ranged.join(F.broadcast(offsets), ["g", "_part"]).withColumn(
-        "_rank", F.col("_off") + F.col("_local") - F.col("_first")
+    ranked = (
+        ranged.join(F.broadcast(offsets), ["g", "_part"])
+        .withColumn("_end", F.col("_off") + F.col("_cum") - 1)
+        .withColumn("_start", F.col("_end") - F.col("_n") + 1)
     )
+
+    def covers(rank):
+        return (F.col("_start") <= rank) & (rank <= F.col("_end"))
+
     wanted = F.lit(False)
-    targets = []
+    positions = []
     for q in probs:
         pos = (F.col("_total") - 1).cast("double") * F.lit(q)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        targets.append((pos, lo, hi))
-        wanted = wanted | (F.col("_rank") == lo) | (F.col("_rank") == hi)
+        positions.append(pos)
+        wanted = wanted | covers(F.floor(pos)) | covers(F.ceil(pos))
     picked = ranked.where(wanted).select(
-        "g",
-        "v",
-        "_rank",
-        *[p.alias(f"_pos{k}") for k, (p, _, _) in enumerate(targets)],
+        "g", "v", "_start", "_end", *[p.alias(f"_pos{k}") for k, p in enumerate(positions)]
     )
     aggs = []
     for k in range(len(probs)):
-        pos = F.first(f"_pos{k}")
-        lo_v = F.max(F.when(F.col("_rank") == F.floor(F.col(f"_pos{k}")), F.col("v")))
-        hi_v = F.max(F.when(F.col("_rank") == F.ceil(F.col(f"_pos{k}")), F.col("v")))
-        aggs.append((lo_v + (hi_v - lo_v) * (pos - F.floor(pos))).alias(f"q{k}"))
+        pos = F.col(f"_pos{k}")
+        lo_v = F.max(F.when(covers(F.floor(pos)), F.col("v")))
+        hi_v = F.max(F.when(covers(F.ceil(pos)), F.col("v")))
+        frac = F.first(pos - F.floor(pos))
+        aggs.append((lo_v + (hi_v - lo_v) * frac).alias(f"q{k}"))
     return picked.groupBy("g").agg(*aggs).withColumnRenamed("g", group_col)
 
 
@@ -250,3 +249,18 @@ def infer_column_types(df: DataFrame, columns: list[str] | None = None) -> DataF
         ]
     )
     return wide.select(F.explode(rows).alias("r")).select("r.*").orderBy("pos").drop("pos")
+
+
+def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Profile of numeric ``columns`` only (count, mean, std, min, quartiles, max)."""
+    return profile(df.select(*columns))
+
+
+def profile_categorical(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Profile of ``columns`` read as text (count, distinct values, top value and its frequency)."""
+    return profile(df.select(*[F.col(c).cast("string").alias(c) for c in columns]))
+
+
+def count_rows(df: DataFrame) -> DataFrame:
+    """One row: ``n``, the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("n"))
