@@ -1,8 +1,11 @@
 """Per-page helper: read the titled panel tables of one detail page.
 
 This is the only step of the job that runs Python on the executors; Spark
-partitions the pages and calls it on Arrow batches (see ``html_tables``). It
-uses the standard library's ``html.parser`` and keeps to what the job needs:
+partitions the pages and calls it on Arrow batches (see ``html_tables``). The
+document tree comes from a single-pattern tokenizer (:func:`parse_document`);
+a tree built from the standard library's ``html.parser``
+(:func:`parse_document_stdlib`) follows the same rules and serves as the
+reference in tests. The reader keeps to what the job needs:
 
 * a panel is an element whose class list is exactly ``panel panel-info``;
 * its title is the text of the first ``h3`` inside its first inner ``div``;
