@@ -207,7 +207,9 @@ def profile(df: DataFrame, columns: list[str] | None = None, approx: bool = Fals
         field = {f.name: f.dataType for f in schemas.PROFILE.fields}[name]
         src = F.col(name) if name in out.columns else F.lit(None)
         typed.append(F.when(has, src).cast(field).alias(name))
-    return out.select("pos", "column_name", count.alias("count"), *typed).orderBy("pos").drop("pos")
+    # One row per column: sorting in a single partition needs no range sampling.
+    result = out.select("pos", "column_name", count.alias("count"), *typed)
+    return result.repartition(1).sortWithinPartitions("pos").drop("pos")
 
 
 def infer_column_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -248,7 +250,7 @@ def infer_column_types(df: DataFrame, columns: list[str] | None = None) -> DataF
             for i, c in enumerate(cols)
         ]
     )
-    return wide.select(F.explode(rows).alias("r")).select("r.*").orderBy("pos").drop("pos")
+    return wide.select(F.explode(rows).alias("r")).select("r.*").sortWithinPartitions("pos").drop("pos")
 
 
 def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -58,4 +58,4 @@ def batch_progress(outcomes: DataFrame, parts: int = 10) -> DataFrame:
         "slice",
         *[F.col(c).cast("bigint").alias(c) for c in ("processed", "accepted", "rejected")],
         *[F.sum(c).over(upto).cast("bigint").alias(f"cum_{c}") for c in ("processed", "accepted", "rejected")],
-    ).orderBy("slice")
+    ).repartition(1).sortWithinPartitions("slice")

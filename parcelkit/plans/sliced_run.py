@@ -3,7 +3,7 @@
 The original run worked through the worklist in ten slices, appending each
 slice's records and rejects to its outputs and profiling them after each slice.
 Here each stage writes into a fresh attempt folder and is then committed by a
-one-row marker in ``_commits``:
+marker file (see ``commits``):
 
 * ``worklist``: the worklist with its slice numbers (so slices never move);
 * ``page_fields``: the latest usable page's field texts per url (pages are
@@ -18,43 +18,28 @@ every worklist row ends with exactly one outcome.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelkit.operators.pages import latest_page_fields, page_fields
 from parcelkit.operators.records import PARCEL_SPEC, FieldRule, route_outcomes, validate_records
 from parcelkit.operators.slices import assign_batches
 from parcelkit.operators.worklist import worklist
-
-_COMMIT_SCHEMA = StructType([StructField("stage", StringType()), StructField("attempt", StringType())])
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+from parcelkit.plans import commits
 
 def committed(spark: SparkSession, out: str) -> dict[str, str]:
-    """Committed stages of a run folder: stage -> attempt (the first commit wins)."""
-    log = f"{out}/_commits"
-    if not path_exists(spark, log):
-        return {}
-    rows = spark.read.schema(_COMMIT_SCHEMA).parquet(log).groupBy("stage").agg(F.min("attempt").alias("attempt"))
-    return {r["stage"]: r["attempt"] for r in rows.collect()}
+    """Committed stages of a run folder: stage -> attempt."""
+    return commits.committed(spark, out)
 
 
 def commit(spark: SparkSession, out: str, stage: str, attempt: str) -> None:
-    marker = spark.createDataFrame([(stage, attempt)], _COMMIT_SCHEMA).coalesce(1)
-    marker.write.mode("append").parquet(f"{out}/_commits")
+    commits.commit(spark, out, stage, attempt)
 
 
-def new_attempt() -> str:
-    return uuid.uuid4().hex[:12]
+new_attempt = commits.new_attempt
+path_exists = commits.path_exists
 
 
 def _stage_table(spark: SparkSession, out: str, stage: str, build: Callable[[], DataFrame]) -> DataFrame:

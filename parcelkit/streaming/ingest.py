@@ -5,8 +5,8 @@ landing order with a declared schema. Per-url state (the latest usable fetch,
 fetch counts) lives in Spark's checkpointed state store, so a stop and restart
 neither loses nor double counts a row. Each micro-batch's output is written by
 ``foreachBatch`` into a fresh attempt folder of that batch and committed with a
-marker; a replayed batch writes identical rows and readers take one committed
-attempt per batch. Current tables are views over the committed log: per key,
+marker file; a replayed batch writes identical rows and readers take one
+committed attempt per batch. Current tables are views over the committed log: per key,
 the row from the latest batch.
 
 * :func:`latest_pages_stream`: one row per url, kept current.
@@ -22,7 +22,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelkit import schemas
@@ -30,12 +29,7 @@ from parcelkit.operators.html_tables import parse_pages
 from parcelkit.operators.pages import is_usable
 from parcelkit.operators.records import PARCEL_SPEC, FieldRule, assemble_fields, route_outcomes, spec_titles, validate_records
 from parcelkit.operators.reports import reject_reasons
-from parcelkit.plans.sliced_run import path_exists
-
-_LOG_SCHEMA = StructType(
-    [StructField("stream", StringType()), StructField("batch", LongType()), StructField("attempt", StringType())]
-)
-
+from parcelkit.plans import commits
 
 def read_page_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed detail pages as a stream, oldest files first, with the declared page schema."""
@@ -46,23 +40,12 @@ def read_page_stream(spark: SparkSession, landing: str, files_per_batch: int | N
 
 
 def _commit(spark: SparkSession, out: str, stream: str, batch: int, attempt: str) -> None:
-    spark.createDataFrame([(stream, batch, attempt)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{out}/_commits"
-    )
+    commits.commit(spark, out, f"{stream}-{batch}", attempt)
 
 
 def _committed(spark: SparkSession, out: str, stream: str) -> list[tuple[int, str]]:
-    if not path_exists(spark, f"{out}/_commits"):
-        return []
-    rows = (
-        spark.read.schema(_LOG_SCHEMA)
-        .parquet(f"{out}/_commits")
-        .where(F.col("stream") == stream)
-        .groupBy("batch")
-        .agg(F.min("attempt").alias("attempt"))
-        .collect()
-    )
-    return sorted((r["batch"], r["attempt"]) for r in rows)
+    found = commits.committed(spark, out, prefix=f"{stream}-")
+    return sorted((int(name.rsplit("-", 1)[1]), a) for name, a in found.items())
 
 
 def _batch_path(out: str, stream: str, batch: int, attempt: str) -> str:
@@ -249,4 +232,4 @@ def batch_progress_of_stream(spark: SparkSession, out: str) -> DataFrame:
         "accepted",
         "rejected",
         *[F.sum(c).over(upto).cast("bigint").alias(f"cum_{c}") for c in ("processed", "accepted", "rejected")],
-    ).orderBy("batch")
+    ).repartition(1).sortWithinPartitions("batch")
