@@ -10,6 +10,7 @@ listing them costs no Spark job.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,7 +30,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def new_attempt() -> str:
-    return uuid.uuid4().hex[:12]
+    """An attempt id that sorts by creation time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
 
 
 def commit(spark: SparkSession, root: str, name: str, attempt: str) -> None:
@@ -38,8 +40,12 @@ def commit(spark: SparkSession, root: str, name: str, attempt: str) -> None:
     fs.create(p, False).close()
 
 
-def committed(spark: SparkSession, root: str, prefix: str = "") -> dict[str, str]:
-    """Committed names under ``root`` starting with ``prefix`` -> attempt (the first attempt by name wins)."""
+def committed(spark: SparkSession, root: str, prefix: str = "", latest: bool = False) -> dict[str, str]:
+    """Committed names under ``root`` starting with ``prefix`` -> attempt.
+
+    The earliest committed attempt of a name wins (a replayed stage writes the
+    same rows), or the latest with ``latest=True`` (a rerun supersedes).
+    """
     fs, p = _fs(spark, f"{root}/_commits")
     if not fs.exists(p):
         return {}
@@ -49,6 +55,8 @@ def committed(spark: SparkSession, root: str, prefix: str = "") -> dict[str, str
         if SEP not in marker:
             continue
         name, attempt = marker.rsplit(SEP, 1)
-        if name.startswith(prefix) and (name not in out or attempt < out[name]):
+        if not name.startswith(prefix):
+            continue
+        if name not in out or (attempt > out[name] if latest else attempt < out[name]):
             out[name] = attempt
     return out

@@ -186,7 +186,7 @@ def record_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versioned field history per url, written as a table under the work folder."""
     fields = tax_run(spark, folder).fetch_fields
     out = new_work_dir(spark, "record-history")
-    history.history_from_fields(fields).write.mode("overwrite").parquet(out)
+    history.history_from_fields(fields).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -302,20 +302,20 @@ def profile_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def export_records_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the run's records as spreadsheet CSV and read the folder back as text."""
     out = new_work_dir(spark, "records-csv")
-    csv_io.write_records(_records(spark, folder), out, mode="overwrite")
+    csv_io.write_records(_records(spark, folder), out, mode="errorifexists")
     return csv_io.read_results(spark, out, csv_io.text_schema(schemas.RECORD_COLUMNS))
 
 
 def export_rejects_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "rejects-csv")
-    csv_io.write_rejects(tax_run(spark, folder).rejects, out, mode="overwrite")
+    csv_io.write_rejects(tax_run(spark, folder).rejects, out, mode="errorifexists")
     return csv_io.read_results(spark, out, csv_io.text_schema(schemas.REJECT_COLUMNS))
 
 
 def read_back_records(spark: SparkSession, folder: str) -> DataFrame:
     """Export the run's records as CSV, then read the folder back with the typed record schema."""
     out = new_work_dir(spark, "records-csv")
-    csv_io.write_records(_records(spark, folder), out, mode="overwrite")
+    csv_io.write_records(_records(spark, folder), out, mode="errorifexists")
     return csv_io.read_results(spark, out, schemas.RECORD)
 
 
@@ -331,7 +331,7 @@ def dedupe_record_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct archive rows with their copy counts, written as a table under the work folder."""
     tune(spark)
     out = new_work_dir(spark, "archive-dedupe")
-    arch.dedupe_archive(read_archive(spark, folder)).write.mode("overwrite").parquet(out)
+    arch.dedupe_archive(read_archive(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -349,7 +349,7 @@ def upsert_record_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the run's records into the typed archive and write the merged table."""
     merged = arch.upsert_archive(arch.type_archive(read_archive(spark, folder)), _records(spark, folder))
     out = new_work_dir(spark, "archive-merged")
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from parcelkit.operators.pages import latest_page_fields, page_fields
 from parcelkit.operators.records import PARCEL_SPEC, FieldRule, route_outcomes, validate_records
 from parcelkit.operators.worklist import DEFAULT_BASE_URL, JOB_TOWNSHIPS, worklist
+from parcelkit.plans import commits
 from parcelkit.session import new_work_dir
 
 
@@ -57,8 +58,8 @@ class TaxRun:
     fetch_fields: DataFrame
 
 
-def write_outcomes(outcomes: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    outcomes.write.mode(mode).parquet(path)
+def write_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
+    outcomes.write.parquet(path)
     return outcomes.sparkSession.read.parquet(path)
 
 
@@ -68,31 +69,39 @@ def run_tax_job(
     pages: DataFrame,
     out_dir: str | None = None,
     spec: list[FieldRule] = PARCEL_SPEC,
-    mode: str = "overwrite",
 ) -> TaxRun:
-    """Run the job and write ``outcomes``, ``records`` and ``rejects`` under ``out_dir``.
+    """Run the job and write ``fetch_fields``, ``outcomes``, ``records`` and ``rejects`` under ``out_dir``.
 
-    Overwriting a previous run's folder gives the same tables.
+    Each run writes into a new attempt folder and then commits it; readers use
+    the latest committed run, so rerunning into the same folder gives the same
+    tables without deleting the earlier run's files.
     """
     out = (out_dir or new_work_dir(spark, "tax-run")).rstrip("/")
-    page_fields(pages, spec).write.mode(mode).parquet(f"{out}/fetch_fields")
-    fields = spark.read.parquet(f"{out}/fetch_fields")
-    staged = write_outcomes(tax_outcomes(listing, pages, spec, fields=fields), f"{out}/outcomes", mode)
+    attempt = commits.new_attempt()
+
+    def path(table: str) -> str:
+        return f"{out}/{table}/attempt={attempt}"
+
+    page_fields(pages, spec).write.parquet(path("fetch_fields"))
+    fields = spark.read.parquet(path("fetch_fields"))
+    staged = write_outcomes(tax_outcomes(listing, pages, spec, fields=fields), path("outcomes"))
     records, rejects = route_outcomes(staged, spec)
-    records.write.mode(mode).parquet(f"{out}/records")
-    rejects.write.mode(mode).parquet(f"{out}/rejects")
+    records.write.parquet(path("records"))
+    rejects.write.parquet(path("rejects"))
+    commits.commit(spark, out, "run", attempt)
     return open_run(spark, out)
 
 
 def open_run(spark: SparkSession, out: str) -> TaxRun:
-    """The tables a finished run wrote under ``out``."""
+    """The tables of the latest committed run under ``out``."""
+    attempt = commits.committed(spark, out, prefix="run", latest=True)["run"]
     read = spark.read.parquet
     return TaxRun(
         out,
-        read(f"{out}/outcomes"),
-        read(f"{out}/records"),
-        read(f"{out}/rejects"),
-        read(f"{out}/fetch_fields"),
+        read(f"{out}/outcomes/attempt={attempt}"),
+        read(f"{out}/records/attempt={attempt}"),
+        read(f"{out}/rejects/attempt={attempt}"),
+        read(f"{out}/fetch_fields/attempt={attempt}"),
     )
 
 

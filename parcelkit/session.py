@@ -9,6 +9,7 @@ own.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import threading
@@ -73,7 +74,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``parcelkit`` importable on the executors' Python workers (once per context)."""
+    """Make ``parcelkit`` importable on the executors' Python workers (once per context).
+
+    The package is zipped in memory and staged in the shared work folder, from
+    where Spark distributes it to every executor.
+    """
     sc = spark.sparkContext
     key = id(sc._jsc)
     with _lock:
@@ -81,15 +86,21 @@ def ship_package(spark: SparkSession) -> None:
             return
         _shipped.add(key)
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="parcelkit-pyfiles-")
-    archive = os.path.join(staging, "parcelkit.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _dirs, files in os.walk(pkg_dir):
             if "__pycache__" in dirpath:
                 continue
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, f)
-                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
-                    zf.write(full, rel)
-    sc.addPyFile(archive)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{new_work_dir(spark, 'pyfiles')}/parcelkit.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        stream.write(bytearray(buf.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)

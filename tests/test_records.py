@@ -123,3 +123,24 @@ def test_typed_records(spark):
     assert str(r["net_taxable"]) == "157759.00" and str(r["tax_rate"]) == "6.900000"
     assert str(r["total_tax"]) == "10885.37" and str(r["acreage"]) == "0.0200"
     assert rejects.count() == 0
+
+
+def test_rerun_into_same_folder_supersedes_without_deleting(spark):
+    import os
+    import tempfile
+
+    from conftest import data
+
+    from parcelkit.plans.tax_run import run_tax_job
+    from parcelkit.sources.tables import read_listing, read_pages
+
+    folder = data("sf0.001")
+    out = tempfile.mkdtemp(prefix="rerun-") + "/run"
+    first = run_tax_job(spark, read_listing(spark, folder), read_pages(spark, folder), out_dir=out)
+    n_first = first.records.count()
+    files_before = {os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs}
+    second = run_tax_job(spark, read_listing(spark, folder), read_pages(spark, folder), out_dir=out)
+    files_after = {os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs}
+    assert files_before <= files_after
+    assert second.records.count() == n_first
+    assert sorted(r["row_idx"] for r in second.records.collect()) == sorted(r["row_idx"] for r in first.records.collect())

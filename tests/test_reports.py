@@ -11,12 +11,14 @@ from helpers import rows_of
 from parcelkit.operators.html_reader import read_panels
 from parcelkit.plans import queries as q
 
-FOLDER = data("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return data(request.param)
 
 
 @pytest.fixture(scope="module")
-def run(spark):
-    return q.tax_run(spark, FOLDER)
+def run(spark, folder):
+    return q.tax_run(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +39,8 @@ def sdrows(sdf):
     return rows_of([r.asDict() for r in sdf.collect()], sdf.columns)
 
 
-def test_records_and_rejects_cover_the_worklist_once(spark, run):
-    work = q.worklist(spark, FOLDER)
+def test_records_and_rejects_cover_the_worklist_once(spark, run, folder):
+    work = q.worklist(spark, folder)
     rec = {r[0] for r in run.records.select("row_idx").collect()}
     rej = {r[0] for r in run.rejects.select("row_idx").collect()}
     assert not rec & rej
@@ -46,14 +48,14 @@ def test_records_and_rejects_cover_the_worklist_once(spark, run):
     assert run.records.count() + run.rejects.count() == work.count()
 
 
-def test_rejects_keep_raw_year_and_parcel(spark, run):
+def test_rejects_keep_raw_year_and_parcel(spark, run, folder):
     rej = run.rejects.toPandas().set_index("row_idx")
-    work = q.worklist(spark, FOLDER).toPandas().set_index("row_idx")
+    work = q.worklist(spark, folder).toPandas().set_index("row_idx")
     joined = rej.join(work, rsuffix="_w")
     assert (joined["year"].fillna("<null>") == joined["year_w"].fillna("<null>")).all()
 
 
-def test_tax_totals(spark, distinct):
+def test_tax_totals(spark, distinct, folder):
     def dsum(s):
         s = [v for v in s if v is not None and not (isinstance(v, float) and math.isnan(v))]
         return sum(s, Decimal(0)) if s else None
@@ -66,25 +68,25 @@ def test_tax_totals(spark, distinct):
         sum_total_billed=("total_billed", dsum),
         sum_total_unpaid=("total_unpaid", dsum),
     ).reset_index()
-    got = q.tax_totals_by_township_year(spark, FOLDER)
+    got = q.tax_totals_by_township_year(spark, folder)
     assert sdrows(got) == pdrows(want, got.columns)
 
 
-def test_unpaid_parcels(spark, distinct):
+def test_unpaid_parcels(spark, distinct, folder):
     d = distinct[distinct.total_unpaid.notna() & (distinct.total_unpaid > 0)].copy()
     d["unpaid_share"] = [
         float(u) / float(b) if b is not None and b == b and b != 0 else None for u, b in zip(d.total_unpaid, d.total_billed)
     ]
-    got = q.unpaid_parcels(spark, FOLDER)
+    got = q.unpaid_parcels(spark, folder)
     assert sdrows(got) == pdrows(d, got.columns)
 
 
-def test_year_over_year_and_owner_changes(spark, distinct):
+def test_year_over_year_and_owner_changes(spark, distinct, folder):
     prev = distinct.assign(year=distinct.year + 1)
     j = distinct.merge(prev, on=["parcel_number", "year"], suffixes=("", "_p"))
     j["prev_total_tax"] = j["total_tax_p"]
     j["change"] = [a - b if a is not None and b is not None else None for a, b in zip(j.total_tax, j.prev_total_tax)]
-    got = q.year_over_year_tax(spark, FOLDER)
+    got = q.year_over_year_tax(spark, folder)
     assert sdrows(got) == pdrows(j, got.columns)
 
     def key(o):
@@ -92,11 +94,11 @@ def test_year_over_year_and_owner_changes(spark, distinct):
 
     j["prev_owner"] = j["owner_p"]
     ch = j[[key(a) != key(b) for a, b in zip(j.owner, j.prev_owner)]]
-    got = q.owner_changes(spark, FOLDER)
+    got = q.owner_changes(spark, folder)
     assert sdrows(got) == pdrows(ch, got.columns)
 
 
-def test_owner_portfolios_and_class_mix(spark, distinct):
+def test_owner_portfolios_and_class_mix(spark, distinct, folder):
     d = distinct.copy()
     d["owner_key"] = [None if o is None else " ".join(o.upper().split()) for o in d.owner]
     d = d[d.owner_key.notna() & (d.owner_key != "")]
@@ -105,37 +107,37 @@ def test_owner_portfolios_and_class_mix(spark, distinct):
         sum_net_taxable=("net_taxable", lambda s: sum((v for v in s if v is not None), Decimal(0))),
         sum_total_tax=("total_tax", lambda s: sum((v for v in s if v is not None), Decimal(0))),
     ).reset_index()
-    got = q.owner_portfolios(spark, FOLDER)
+    got = q.owner_portfolios(spark, folder)
     assert sdrows(got) == pdrows(want, got.columns)
     mix = distinct.groupby(["township", "year", "property_class"], dropna=False).agg(n_parcels=("parcel_number", "nunique")).reset_index()
-    got = q.class_mix_by_township(spark, FOLDER)
+    got = q.class_mix_by_township(spark, folder)
     assert sdrows(got) == pdrows(mix, got.columns)
 
 
-def test_township_codes(spark, records):
+def test_township_codes(spark, records, folder):
     towns = pd.read_parquet(data("sf0.01") + "/townships.parquet")
     names = {n.strip().lower(): c for c, n in zip(towns.township_code, towns.township_name)}
     want = records.assign(township_code=[None if t is None else names.get(t.strip().lower()) for t in records.township])
-    got = q.record_township_codes(spark, FOLDER)
+    got = q.record_township_codes(spark, folder)
     assert sdrows(got) == pdrows(want, got.columns)
     assert got.where("township_code IS NULL").count() < got.count()
 
 
-def test_reject_reasons_and_coverage(spark, run):
+def test_reject_reasons_and_coverage(spark, run, folder):
     rej = run.rejects.toPandas()
     rej["code"] = rej.error.str.split(":").str[0]
     rej["field"] = [e.split(":", 1)[1] if ":" in e else None for e in rej.error]
     rej["p"] = [p if p else None for p in rej.parcel]
     want = rej.groupby(["code", "field"], dropna=False).agg(n_rejects=("error", "size"), n_parcels=("p", "nunique")).reset_index()
-    got = q.reject_reasons(spark, FOLDER)
+    got = q.reject_reasons(spark, folder)
     assert sdrows(got) == pdrows(want, got.columns)
-    cov = q.coverage_by_township(spark, FOLDER).collect()
+    cov = q.coverage_by_township(spark, folder).collect()
     assert all(r["n_accepted"] + r["n_rejected"] == r["n_rows"] for r in cov)
     assert sum(r["n_rows"] for r in cov) == run.outcomes.count()
 
 
-def test_tax_quartiles_approx_rank_bound(spark, distinct):
-    got = q.tax_quartiles_by_township_approx(spark, FOLDER).collect()
+def test_tax_quartiles_approx_rank_bound(spark, distinct, folder):
+    got = q.tax_quartiles_by_township_approx(spark, folder).collect()
     for r in got:
         vals = sorted(v for v in distinct[(distinct.township == r["township"]) & (distinct.year == r["year"])].total_tax if v is not None)
         n = len(vals)
@@ -146,21 +148,21 @@ def test_tax_quartiles_approx_rank_bound(spark, distinct):
             assert any(abs(k - target) <= max(1, 0.01 * n) for k in ranks)
 
 
-def test_distinct_parcels_approx_bound(spark):
-    lst = pd.read_parquet(FOLDER + "/parcel_listing.parquet")
+def test_distinct_parcels_approx_bound(spark, folder):
+    lst = pd.read_parquet(folder + "/parcel_listing.parquet")
     import re
 
     lst["code"] = [None if c is None else c.strip() for c in lst.township_code]
     lst["p"] = [None if a is None else ("".join(re.findall(r"[\dX]", a)) or None) for a in lst.account_number]
     want = lst.groupby("code", dropna=False).agg(n=("line_no", "size"), d=("p", "nunique"))
-    for r in q.distinct_parcels_approx(spark, FOLDER).collect():
+    for r in q.distinct_parcels_approx(spark, folder).collect():
         w = want.loc[r["township_code"] if r["township_code"] is not None else float("nan")] if r["township_code"] is not None else want[want.index.isna()].iloc[0]
         assert r["n_lines"] == w["n"]
         assert abs(r["n_parcels_approx"] - w["d"]) <= max(0.05 * w["d"], 1 if w["d"] < 20 else 0)
 
 
-def test_profile_records_against_pandas(spark, records):
-    got = {r["column_name"]: r for r in q.profile_records(spark, FOLDER).collect()}
+def test_profile_records_against_pandas(spark, records, folder):
+    got = {r["column_name"]: r for r in q.profile_records(spark, folder).collect()}
     for c in ["net_taxable", "total_tax", "year"]:
         s = pd.to_numeric(records[c].dropna().astype(float))
         assert got[c]["count"] == len(s)
@@ -170,52 +172,52 @@ def test_profile_records_against_pandas(spark, records):
     assert got["township"]["freq"] == vc.max() and got["township"]["n_unique"] == len(vc)
 
 
-def test_exports_read_back(spark, records):
-    text = q.export_records_csv(spark, FOLDER)
+def test_exports_read_back(spark, records, folder):
+    text = q.export_records_csv(spark, folder)
     assert text.count() == len(records)
-    typed = q.read_back_records(spark, FOLDER)
+    typed = q.read_back_records(spark, folder)
     want = records.drop(columns=["row_idx"]).map(lambda v: None if v == "" else v)
     assert sdrows(typed) == pdrows(want, typed.columns)
 
 
-def test_sample_is_seeded_and_exact(spark, records):
-    a = sorted(r["row_idx"] for r in q.sample_records(spark, FOLDER).collect())
-    b = sorted(r["row_idx"] for r in q.sample_records(spark, FOLDER).collect())
+def test_sample_is_seeded_and_exact(spark, records, folder):
+    a = sorted(r["row_idx"] for r in q.sample_records(spark, folder).collect())
+    b = sorted(r["row_idx"] for r in q.sample_records(spark, folder).collect())
     assert a == b and len(a) == min(7, len(records))
 
 
-def test_batch_progress_law(spark, run):
-    rows = q.batch_progress(spark, FOLDER).collect()
+def test_batch_progress_law(spark, run, folder):
+    rows = q.batch_progress(spark, folder).collect()
     assert len(rows) == 10 and all(r["processed"] == r["accepted"] + r["rejected"] for r in rows)
     assert rows[-1]["cum_processed"] == run.outcomes.count()
 
 
-def test_page_panels_against_direct_reading(spark):
-    pages = pd.read_parquet(FOLDER + "/parcel_pages.parquet").dropna(subset=["html"]).drop_duplicates("page_id")
+def test_page_panels_against_direct_reading(spark, folder):
+    pages = pd.read_parquet(folder + "/parcel_pages.parquet").dropna(subset=["html"]).drop_duplicates("page_id")
     want = []
     for pid, html in zip(pages.page_id, pages.html):
         for p in read_panels(html):
             want.append((pid, p["panel_idx"], p["title"], p["has_table"], len(p["rows"]) if p["has_table"] else None))
-    got = [tuple(r) for r in q.page_panels(spark, FOLDER).collect()]
+    got = [tuple(r) for r in q.page_panels(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
-    inv = {r["title"]: r for r in q.panel_title_inventory(spark, FOLDER).collect()}
+    inv = {r["title"]: r for r in q.panel_title_inventory(spark, folder).collect()}
     assert sum(r["n_panels"] for r in inv.values()) == len(want)
 
 
-def test_page_tables_last_usable_title_wins(spark):
-    pages = pd.read_parquet(FOLDER + "/parcel_pages.parquet").dropna(subset=["html"]).drop_duplicates("page_id")
+def test_page_tables_last_usable_title_wins(spark, folder):
+    pages = pd.read_parquet(folder + "/parcel_pages.parquet").dropna(subset=["html"]).drop_duplicates("page_id")
     want = {}
     for pid, html in zip(pages.page_id, pages.html):
         for p in read_panels(html):
             if p["has_table"] and p["title"] is not None:
                 want[(pid, p["title"])] = p["panel_idx"]
-    got = {(r["page_id"], r["title"]): r["panel_idx"] for r in q.page_tables(spark, FOLDER).collect()}
+    got = {(r["page_id"], r["title"]): r["panel_idx"] for r in q.page_tables(spark, folder).collect()}
     assert got == want
-    cells = q.page_table_cells(spark, FOLDER)
+    cells = q.page_table_cells(spark, folder)
     assert cells.where("row = -1 AND text IS DISTINCT FROM header").count() == 0
 
 
-def test_tax_computation_check(spark, distinct):
+def test_tax_computation_check(spark, distinct, folder):
     from decimal import ROUND_HALF_UP
 
     want = []
@@ -226,5 +228,5 @@ def test_tax_computation_check(spark, distinct):
         exp = (r.net_taxable * r.tax_rate / 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         if abs(r.total_tax - exp) > Decimal("0.01"):
             want.append((r.parcel_number, r.year))
-    got = [(r["parcel_number"], r["year"]) for r in q.tax_computation_check(spark, FOLDER).collect()]
+    got = [(r["parcel_number"], r["year"]) for r in q.tax_computation_check(spark, folder).collect()]
     assert sorted(got) == sorted(want)
