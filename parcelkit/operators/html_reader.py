@@ -49,14 +49,25 @@ _MAX_SPAN = 1000
 
 
 class _Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "raw", "_attrs", "children", "parent")
 
-    def __init__(self, tag, attrs, parent):
+    def __init__(self, tag, attrs, parent, raw=""):
         self.tag = tag
-        self.attrs = attrs
+        self.raw = raw
+        self._attrs = attrs
         self.children = []
         self.parent = parent
 
+    @property
+    def attrs(self) -> dict[str, str]:
+        if self._attrs is None:
+            self._attrs = _attrs(self.raw)
+        return self._attrs
+
+    def has_raw(self, text: str) -> bool:
+        """Cheap pre-check: can an attribute mention ``text`` at all?"""
+        return self._attrs is not None or text in self.raw.lower()
+
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
@@ -81,7 +92,28 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self._open[-1].children.append(data)
+        _add_text(self._open[-1], data)
+
+    def handle_comment(self, data):
+        self._open[-1].children.append("")
+
+    def handle_decl(self, decl):
+        self._open[-1].children.append("")
+
+    def handle_pi(self, data):
+        self._open[-1].children.append("")
+
+    def unknown_decl(self, data):
+        self._open[-1].children.append("")
+
+
+def _add_text(node: _Node, text: str) -> None:
+    """Adjacent character data forms one text node; comments and declarations separate them."""
+    kids = node.children
+    if kids and isinstance(kids[-1], str):
+        kids[-1] += text
+    else:
+        kids.append(text)
 
 
 def parse_document_stdlib(html: str) -> _Node:
@@ -92,16 +124,6 @@ def parse_document_stdlib(html: str) -> _Node:
     return builder.root
 
 
-# At each '<', one compiled pattern recognises the markup token; text between tokens is data.
-_TOKEN = re.compile(
-    r"""<(?:!--.*?(?:--!?>|\Z)
-      | ![^>]*(?:>|\Z)
-      | \?[^>]*(?:>|\Z)
-      | /([a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)
-      | ([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*)>)
-    """,
-    re.S | re.X,
-)
 _ATTR = re.compile(r"""([^\s=/>][^\s=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _RAW_TEXT = ("script", "style")
 _RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])[^>]*>?" % t, re.I) for t in _RAW_TEXT}
@@ -124,54 +146,63 @@ def _attrs(text: str) -> dict[str, str]:
     return out
 
 
+_LEX = re.compile(
+    r"""([^<]+)
+      | <(?:!--.*?(?:--!?>|\Z)
+          | ![^>]*(?:>|\Z)
+          | \?[^>]*(?:>|\Z)
+          | /([a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)
+          | ([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*)>)
+      | (<)
+    """,
+    re.S | re.X,
+)
+
+
 def parse_document(html: str) -> _Node:
-    """Tree of ``html`` from a single-pattern tokenizer, with the same tree rules as the reference path."""
+    """Tree of ``html`` from a single-pattern lexer, with the same tree rules as the reference path."""
     root = _Node("#root", {}, None)
     open_ = [root]
     cur = root
     pos = 0
     n = len(html)
-    find = html.find
-    match = _TOKEN.match
     while pos < n:
-        lt = find("<", pos)
-        if lt < 0:
-            cur.children.append(_text(html[pos:]))
-            break
-        m = match(html, lt)
-        if m is None:
-            # A '<' that starts no markup is text.
-            nxt = find("<", lt + 1)
-            stop = n if nxt < 0 else nxt
-            cur.children.append(_text(html[pos:stop]))
-            pos = stop
-            continue
-        if lt > pos:
-            cur.children.append(_text(html[pos:lt]))
-        pos = m.end()
-        end_tag, start_tag, raw = m.group(1, 2, 3)
-        if start_tag is not None:
-            tag = start_tag.lower()
-            node = _Node(tag, _attrs(raw), cur)
-            cur.children.append(node)
-            if tag in VOID_TAGS or raw.endswith("/"):
-                continue
-            if tag in _RAW_END:
-                close = _RAW_END[tag].search(html, pos)
-                stop = close.start() if close else n
-                if stop > pos:
-                    node.children.append(html[pos:stop])
-                pos = close.end() if close else n
-                continue
-            open_.append(node)
-            cur = node
-        elif end_tag is not None:
-            tag = end_tag.lower()
-            for i in range(len(open_) - 1, 0, -1):
-                if open_[i].tag == tag:
-                    del open_[i:]
-                    cur = open_[-1]
+        jump = None
+        for m in _LEX.finditer(html, pos):
+            text, end_tag, start_tag, raw, lt = m.groups()
+            if text is not None:
+                _add_text(cur, _text(text))
+            elif lt is not None:
+                _add_text(cur, "<")
+            elif start_tag is not None:
+                tag = start_tag.lower()
+                node = _Node(tag, None if raw.strip(" /") else {}, cur, raw)
+                cur.children.append(node)
+                if tag in VOID_TAGS or raw.endswith("/"):
+                    continue
+                if tag in _RAW_END:
+                    jump = (node, m.end())
                     break
+                open_.append(node)
+                cur = node
+            elif end_tag is not None:
+                tag = end_tag.lower()
+                for i in range(len(open_) - 1, 0, -1):
+                    if open_[i].tag == tag:
+                        del open_[i:]
+                        cur = open_[-1]
+                        break
+            else:
+                # A comment, declaration or processing instruction separates text.
+                cur.children.append("")
+        if jump is None:
+            break
+        node, at = jump
+        close = _RAW_END[node.tag].search(html, at)
+        stop = close.start() if close else n
+        if stop > at:
+            node.children.append(html[at:stop])
+        pos = close.end() if close else n
     return root
 
 
@@ -205,6 +236,8 @@ def _next_sibling_element(node: _Node) -> _Node | None:
 
 
 def _hidden(el: _Node) -> bool:
+    if not el.has_raw("style"):
+        return False
     style = el.attrs.get("style")
     return bool(style) and "display:none" in style.replace(" ", "").lower()
 
@@ -297,8 +330,8 @@ def _section(rows):
             [
                 (
                     _cell_text(td),
-                    _span(td, "rowspan") if "rowspan" in td.attrs else 1,
-                    _span(td, "colspan") if "colspan" in td.attrs else 1,
+                    _span(td, "rowspan") if td.has_raw("rowspan") and "rowspan" in td.attrs else 1,
+                    _span(td, "colspan") if td.has_raw("colspan") and "colspan" in td.attrs else 1,
                 )
                 for td in _cells(tr)
             ]
@@ -324,6 +357,8 @@ def read_table(table: _Node):
 
 
 def _is_panel(el: _Node) -> bool:
+    if not el.has_raw("panel-info"):
+        return False
     return el.attrs.get("class", "").split() == PANEL_CLASSES
 
 

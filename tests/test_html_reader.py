@@ -84,3 +84,17 @@ def test_fast_tokenizer_matches_stdlib_parser_on_stored_pages(folder):
     html = pd.read_parquet(path, columns=["html"]).html.dropna().tolist()[:300]
     for h in html:
         assert read_panels(h) == read_panels(h, tree=parse_document_stdlib)
+
+
+def test_lone_angle_bracket_is_text_and_comments_separate_words():
+    html = "<table><tr><td>5<6 &amp; x<!-- note -->y</td><td>a<br>b</td></tr></table>"
+    assert _table(html) == ([], [["5<6 & x y", "a b"]])
+    from parcelkit.operators.html_reader import _find
+
+    ref = read_table(_find(parse_document_stdlib(html), "table"))
+    assert ref == _table(html)
+
+
+def test_title_text_joins_inline_tags_without_space():
+    html = page(panel("Bill<span>ing</span>", table([["a"]])))
+    assert [p["title"] for p in read_panels(html)] == ["Billing"]
