@@ -7,8 +7,9 @@ the rows landed in.
 
 All choices are aggregations keyed by url with map-side partial aggregation,
 so a url fetched very many times (a utility parcel) is combined inside each
-map task before the shuffle. Nothing here reads more than the metadata columns
-unless a parse is asked for.
+map task before the shuffle. Page bodies are read only as a null flag (when a
+fetch index is built) or for parsing; metadata reports accept a staged fetch
+index so that bodies are not read again.
 """
 
 from __future__ import annotations
@@ -48,10 +49,21 @@ def fetch_metadata(pages: DataFrame) -> DataFrame:
     )
 
 
+def as_metadata(pages_or_index: DataFrame) -> DataFrame:
+    """The fetch index of a page table (see :func:`fetch_metadata`); an index is passed through.
+
+    Reports that only need fetch metadata can run on a staged index instead of
+    reading the page bodies again.
+    """
+    if "usable" in pages_or_index.columns:
+        return pages_or_index
+    return fetch_metadata(pages_or_index)
+
+
 def url_summary(pages: DataFrame) -> DataFrame:
     """Per url: latest usable ``page_id``/``fetched_at`` (NULL if none), ``n_fetches``, ``n_usable``,
     and the status of the latest fetch of any kind (``last_status``)."""
-    meta = fetch_metadata(pages)
+    meta = as_metadata(pages)
     order = F.struct("fetched_at", "page_id")
     return meta.groupBy("url").agg(
         F.max_by(F.struct("page_id", "fetched_at"), F.when(F.col("usable"), order)).alias("_latest"),
@@ -118,7 +130,7 @@ def latest_page_fields(fields: DataFrame) -> DataFrame:
 
 def fetch_status_summary(pages: DataFrame) -> DataFrame:
     """Per HTTP status (NULL its own row): fetches, urls, fetches without body, first/last fetch."""
-    meta = fetch_metadata(pages)
+    meta = as_metadata(pages)
     return meta.groupBy("http_status").agg(
         F.count(F.lit(1)).alias("n_fetches"),
         F.count_distinct("url").alias("n_urls"),

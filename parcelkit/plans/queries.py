@@ -110,23 +110,41 @@ def listing_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- fetch archive ----------------------------------------------------------
 
+_indexes: dict[tuple[str, str], str] = {}
 
-def latest_usable_pages(spark: SparkSession, folder: str) -> DataFrame:
+
+def fetch_index(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct fetch with its metadata and whether it has a body.
+
+    Written once per session and folder, so metadata reports do not read the
+    page bodies again.
+    """
     tune(spark)
-    return pg.latest_usable_pages(read_pages(spark, folder))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    with _runs_lock:
+        out = _indexes.get(key)
+    if out is None:
+        out = new_work_dir(spark, "fetch-index")
+        pg.fetch_metadata(read_pages(spark, folder)).write.parquet(out)
+        with _runs_lock:
+            _indexes[key] = out
+    return spark.read.parquet(out)
+
+
+def latest_usable_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.latest_usable_pages(fetch_index(spark, folder))
 
 
 def attach_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pg.attach_pages(_work(spark, folder), read_pages(spark, folder))
+    return pg.attach_pages(_work(spark, folder), fetch_index(spark, folder))
 
 
 def fetch_status_summary(spark: SparkSession, folder: str) -> DataFrame:
-    tune(spark)
-    return pg.fetch_status_summary(read_pages(spark, folder))
+    return pg.fetch_status_summary(fetch_index(spark, folder))
 
 
 def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pg.orphan_pages(read_pages(spark, folder), _work(spark, folder))
+    return pg.orphan_pages(fetch_index(spark, folder), _work(spark, folder))
 
 
 _parsed: dict[tuple[str, str], str] = {}
@@ -179,7 +197,7 @@ def parse_failed_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
     run = tax_run(spark, folder)
-    return reports.refetch_list(run.outcomes, pg.url_summary(read_pages(spark, folder)))
+    return reports.refetch_list(run.outcomes, pg.url_summary(fetch_index(spark, folder)))
 
 
 def record_history(spark: SparkSession, folder: str) -> DataFrame:
