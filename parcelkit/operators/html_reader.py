@@ -4,8 +4,8 @@ This is the only step of the job that runs Python on the executors; Spark
 partitions the pages and calls it on Arrow batches (see ``html_tables``). The
 document tree comes from a single-pattern tokenizer (:func:`parse_document`);
 a tree built from the standard library's ``html.parser``
-(:func:`parse_document_stdlib`) follows the same rules and serves as the
-reference in tests. The reader keeps to what the job needs:
+(:func:`parse_document_stdlib`) follows the same rules and cross-checks it in
+tests. The reader keeps to what the job needs:
 
 * a panel is an element whose class list is exactly ``panel panel-info``;
 * its title is the text of the first ``h3`` inside its first inner ``div``;
@@ -117,7 +117,7 @@ def _add_text(node: _Node, text: str) -> None:
 
 
 def parse_document_stdlib(html: str) -> _Node:
-    """Tree of ``html`` built from the standard library's tokenizer (the reference path)."""
+    """Tree of ``html`` built from the standard library's tokenizer (the cross-check path)."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
@@ -160,7 +160,7 @@ _LEX = re.compile(
 
 
 def parse_document(html: str) -> _Node:
-    """Tree of ``html`` from a single-pattern lexer, with the same tree rules as the reference path."""
+    """Tree of ``html`` from a single-pattern lexer, with the same tree rules as the cross-check path."""
     root = _Node("#root", {}, None)
     open_ = [root]
     cur = root

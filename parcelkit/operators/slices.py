@@ -1,6 +1,6 @@
 """Consecutive slices of the worklist and per-slice progress.
 
-The original run processed the worklist in ten contiguous slices ending at
+The job processes the worklist in ten contiguous slices ending at
 ``floor(n * (i / 10))`` (double precision; for n = 90 the seventh cut is 62).
 ``ntile`` sizes buckets differently, so the cuts are computed from the row
 count, which reaches each row as a scalar subquery.
@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def cut_points(n: int, parts: int = 10) -> list[int]:
-    """Slice end positions for ``n`` rows, as the original run computed them."""
+    """Slice end positions for ``n`` rows, computed in double precision."""
     import math
 
     return [math.floor(n * (i / parts)) for i in range(1, parts + 1)]

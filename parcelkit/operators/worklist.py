@@ -1,9 +1,9 @@
 """From the listing export to the ordered worklist of (parcel, year, url).
 
-The original run filtered the export to four townships, cleaned the account
-numbers to digits and ``X`` and asked for one detail page per line, keeping
-repeated lines. Here that is one lazy plan: a filter, a projection and a dense
-ordinal on ``line_no``.
+The job keeps the export's lines of four townships, cleans the account numbers
+to digits and ``X`` and asks for one detail page per line, keeping repeated
+lines. That is one lazy plan: a filter, a projection and a dense ordinal on
+``line_no``.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def select_townships(
 def skip_leading_lines(listing: DataFrame, n: int, order_col: str = "line_no") -> DataFrame:
     """Drop the first ``n`` lines of the export in ``order_col`` order.
 
-    The original run dropped one data line more than its header.
+    Older exports carried one extra leading data line that was skipped.
     """
     if n <= 0:
         return listing

@@ -62,7 +62,7 @@ def worklist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def worklist_skip_first(spark: SparkSession, folder: str) -> DataFrame:
-    """The worklist as the original run built it, without the export's first data line."""
+    """The worklist built without the export's first data line (a legacy export quirk)."""
     return _work(spark, folder, skip_lines=1).select(*WORK_COLUMNS)
 
 

@@ -1,7 +1,7 @@
 """The batch job processed in ten consecutive worklist slices, restartable.
 
-The original run worked through the worklist in ten slices, appending each
-slice's records and rejects to its outputs and profiling them after each slice.
+The job can work through the worklist in ten slices, appending each slice's
+records and rejects to its outputs and profiling them after each slice.
 Here each stage writes into a fresh attempt folder and is then committed by a
 marker file (see ``commits``):
 

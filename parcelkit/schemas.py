@@ -43,7 +43,7 @@ PAGES = StructType(
     ]
 )
 
-# Record columns in output order, as the original job wrote them.
+# Record columns in output order (the layout of the record archive).
 RECORD_COLUMNS = [
     "parcel_number",
     "year",

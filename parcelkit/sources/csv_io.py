@@ -73,7 +73,7 @@ def read_listing_csv(spark: SparkSession, path: str, skip_rows: int = 0) -> Data
     """A headed listing export as strings in file order, with ``row_idx`` from 0.
 
     Rows are ordered by file, then by position in the file; the first
-    ``skip_rows`` data rows are dropped (the original run dropped one).
+    ``skip_rows`` data rows are dropped.
     """
     raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
     located = raw.withColumn("_file", F.col("_metadata.file_path")).withColumn(
