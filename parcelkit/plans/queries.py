@@ -201,11 +201,9 @@ def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Versioned field history per url, written as a table under the work folder."""
+    """Versioned field history per url, written as a maintained table under the work folder."""
     fields = tax_run(spark, folder).fetch_fields
-    out = new_work_dir(spark, "record-history")
-    history.history_from_fields(fields).write.parquet(out)
-    return spark.read.parquet(out)
+    return history.maintain_history(spark, fields, new_work_dir(spark, "record-history"))
 
 
 def billing_changes_between_fetches(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,3 +70,55 @@ def test_archive_differences_only_for_shared_keys(spark):
     keys = set(zip(run.parcel_number, run.year))
     assert all((p, y) in keys for p, y in zip(diffs.parcel_number, diffs.year))
     assert (diffs.run_value.fillna("<n>") != diffs.archive_value.fillna("<n>")).all()
+
+
+def test_extending_history_with_later_landings_equals_full_rebuild(spark):
+    from pyspark.sql import functions as F
+
+    from parcelkit.operators.history import extend_history, history_from_fields
+
+    fields = q.tax_run(spark, FOLDER).fetch_fields
+    # Landing order is page_id; some fetches land after later-made ones.
+    cut = fields.agg(F.percentile_approx("page_id", 0.6)).collect()[0][0]
+    early = fields.where(F.col("page_id") <= cut)
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="history-")
+    # The history and its seen fetches are stored tables, as between two runs.
+    history_from_fields(early).write.parquet(f"{root}/h0")
+    early.select("url", "page_id").distinct().write.parquet(f"{root}/s0")
+    history0, seen0 = spark.read.parquet(f"{root}/h0"), spark.read.parquet(f"{root}/s0")
+    h1, s1 = extend_history(history0, seen0, fields)
+    h1.write.parquet(f"{root}/h1")
+    s1.write.parquet(f"{root}/s1")
+    history1, seen1 = spark.read.parquet(f"{root}/h1"), spark.read.parquet(f"{root}/s1")
+    full = history_from_fields(fields)
+    cols = full.columns
+    assert rows_of([r.asDict() for r in history1.collect()], cols) == rows_of([r.asDict() for r in full.collect()], cols)
+    assert seen1.select("page_id").distinct().count() == fields.select("page_id").distinct().count()
+    # Versions of urls without late arrivals are only closed or added.
+    old = {(r["url"], r["version"]): r for r in history0.collect()}
+    new = {(r["url"], r["version"]): r for r in history1.collect()}
+    same_start = [k for k in old if k in new and old[k]["page_id"] == new[k]["page_id"]]
+    assert len(same_start) >= 0.9 * len(old)
+    again, _ = extend_history(history1, seen1, fields)
+    assert rows_of([r.asDict() for r in again.collect()], cols) == rows_of([r.asDict() for r in full.collect()], cols)
+
+
+def test_maintained_history_table_grows_by_closing_and_adding(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from parcelkit.operators.history import history_from_fields, maintain_history
+
+    fields = q.tax_run(spark, FOLDER).fetch_fields
+    cut = fields.agg(F.percentile_approx("page_id", 0.5)).collect()[0][0]
+    table = tempfile.mkdtemp(prefix="history-table-") + "/t"
+    first = maintain_history(spark, fields.where(F.col("page_id") <= cut), table)
+    n_first = first.count()
+    second = maintain_history(spark, fields, table)
+    full = history_from_fields(fields)
+    cols = full.columns
+    assert rows_of([r.asDict() for r in second.collect()], cols) == rows_of([r.asDict() for r in full.collect()], cols)
+    assert second.count() >= n_first
