@@ -1,5 +1,3 @@
-import pandas as pd
-import pytest
 from conftest import data
 from helpers import rows_of
 

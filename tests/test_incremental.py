@@ -65,9 +65,9 @@ def test_resumed_slice_run_equals_batch(spark):
     done = committed(spark, out)
     work = spark.read.parquet(f"{out}/worklist/attempt={done['worklist']}")
     latest = spark.read.parquet(f"{out}/page_fields/attempt={done['page_fields']}")
-    # Slice 4 stopped half written: some records landed, no commit.
-    half = work.where((F.col("slice") == 4) & (F.col("row_idx") % 2 == 0))
-    recs, _ = route_outcomes(validate_records(half.join(latest, "url", "left")))
+    # Slice 4 stopped partly written: its records landed, its rejects and commit did not.
+    partial = work.where(F.col("slice") == 4)
+    recs, _ = route_outcomes(validate_records(partial.join(latest, "url", "left")))
     recs.write.parquet(slice_attempt_path(out, "records", 4, new_attempt()))
     records, rejects = run_in_slices(spark, listing, pages, out)
     batch = q.tax_run(spark, FOLDER)

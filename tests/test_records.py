@@ -1,7 +1,6 @@
 import datetime as dt
 
-import pytest
-from pages import PI_ROWS, assessments, billing, full_page, owners, page, panel, property_info, table
+from pages import PI_ROWS, assessments, billing, full_page, page, panel, property_info
 
 from parcelkit import schemas
 from parcelkit.operators.records import route_outcomes
