@@ -44,3 +44,12 @@ def test_read_listing_csv_skips_leading_rows(spark):
         fh.write("Year,Property Account Number\r\n2021,A\r\n2022,B\r\n2023,C\r\n")
     got = csv_io.read_listing_csv(spark, d, skip_rows=1).orderBy("row_idx").collect()
     assert [r["Property Account Number"] for r in got] == ["B", "C"]
+
+
+def test_read_listing_csv_orders_by_file_then_line(spark):
+    d = tempfile.mkdtemp(prefix="csv-")
+    for name, rows in (("part-b.csv", ["3", "4"]), ("part-a.csv", ["1", "2"])):
+        with open(os.path.join(d, name), "w", newline="") as fh:
+            fh.write("n\r\n" + "".join(r + "\r\n" for r in rows))
+    got = csv_io.read_listing_csv(spark, d).orderBy("row_idx").collect()
+    assert [(r["row_idx"], r["n"]) for r in got] == [(0, "1"), (1, "2"), (2, "3"), (3, "4")]
