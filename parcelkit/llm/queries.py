@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, secret_scan, toxicity
+from parcelkit.llm import exact_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, secret_scan, toxicity
 from parcelkit.llm.linear_model import fold_of, labelled_sample
 from parcelkit.session import tune
 
@@ -80,3 +80,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of all equal to it."""
     groups = exact_dedup.duplicate_groups(read_documents(spark, folder))
     return groups.withColumnRenamed("digest", "text_sha256")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its number of word n-grams and the smallest id it is linked to."""
+    return ngram_join.near_duplicates(read_documents(spark, folder))
