@@ -32,11 +32,12 @@ from parcelkit.session import ship_package
 N = 5
 PERCENT = 75
 FRAGMENTS = 16
-HUB_ROUNDS = 3
-FREQUENT = 32  # documents from which on an n-gram may be put last
+HUB_ROUNDS = 2
+FREQUENT = 8  # documents from which on an n-gram may be put last
 MOST_FREQUENT = 1 << 20  # n-grams put last at most, so that every task can hold them
 _HELD = 1 << 21  # n-grams a task gathers before it sends them off
 _PER_BUCKET = 1 << 20
+_SENT_IDS = 2_000_000  # ids of documents to compare that may be sent to every task
 
 
 def shingle_sets(texts: pa.Array, n: int = N) -> list[np.ndarray]:
@@ -200,7 +201,7 @@ def shared_ngrams(docs: DataFrame, bits: int) -> DataFrame:
     # they stay rows that Spark aggregates; they are shared by definition.
     rare = posted.where("bucket >= 0").groupBy("bucket").applyInArrow(shared, "gram long, sig long")
     hot = posted.where("bucket < 0").mapInArrow(unpack, "gram long, sig long").distinct()
-    return stage(rare.unionByName(hot), "shared-ngrams")
+    return rare.unionByName(hot)
 
 
 def _segments(docs: DataFrame) -> DataFrame:
@@ -232,32 +233,47 @@ def linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     partial = (
         pairs.join(one, "a")
         .join(two, ["b", "fragment"])
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common"))
+        .select("a", "b", "n_a", "n_b", F.struct("fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("n")).alias("common"))
     )
-    total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    union = F.col("n_a") + F.col("n_b") - F.col("common")
-    return total.where(100 * F.col("common") >= PERCENT * union).select("a", "b")
+    # A document that is repeated repeats its fragments, which count once.
+    total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.collect_set("common").alias("common"))
+    common = F.aggregate("common", F.lit(0).cast("long"), lambda sum_, part: sum_ + part["n"])
+    return total.where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
 def _to_one_hub(lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one set per n-gram, another one each turn, with its sets of other components."""
-    hub = F.struct(F.xxhash64("sig", F.lit(turn)).alias("order"), "sig", "component")
-    hubs = _mixed(lists, F.min(hub).alias("hub"))
-    met = lists.join(hubs, "gram").where("component != hub.component")
-    return met.select(F.least("sig", "hub.sig").alias("a"), F.greatest("sig", "hub.sig").alias("b"))
+    """Pairs of one set per n-gram, another one each turn, with its sets of other components.
+
+    Only pairs that meet often enough to be similar, as a rule; the last round makes up for it.
+    """
+    hub = F.struct(F.xxhash64("sig", F.lit(turn)).alias("order"), "sig", "component", "n")
+    met = lists.join(_mixed(lists, F.min(hub).alias("hub")), "gram").where("component != hub.component")
+    return _counted(met, "sig", "n", "hub.sig", "hub.n").where(10 * F.col("met") >= F.least("n_a", "n_b"))
 
 
-def _all_apart(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs that share an n-gram, lie in different components and are of similar size."""
-    sized = lists.join(_mixed(lists).select("gram"), "gram", "left_semi").join(sets.select("sig", "n"), "sig")
+def _all_apart(lists: DataFrame) -> DataFrame:
+    """All pairs of different components that can be similar, given the n-grams they start with.
+
+    Beyond the starts, the set whose start ends first can have all its other n-grams in common.
+    """
+    mixed = lists.join(_mixed(lists).select("gram"), "gram", "left_semi")
     left, right = (
-        sized.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("sig", "component", "n"))) for side in "ab"
+        mixed.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("sig", "component", "n"))) for side in "xy"
     )
+    met = left.join(right, "gram").where("sig_x < sig_y AND component_x != component_y")
+    beyond = F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100) - 1
+    enough = (100 + PERCENT) * (F.col("met") + beyond) >= PERCENT * (F.col("n_a") + F.col("n_b"))
+    return _counted(met, "sig_x", "n_x", "sig_y", "n_y").where(enough)
+
+
+def _counted(met: DataFrame, sig: str, n: str, other: str, other_n: str) -> DataFrame:
+    """``a, b, n_a, n_b`` and ``met``, the n-grams where they meet, of pairs close enough in size."""
+    one, two = F.struct(F.col(sig).alias("sig"), F.col(n).alias("n")), F.struct(F.col(other).alias("sig"), F.col(other_n).alias("n"))
     return (
-        left.join(right, "gram")
-        .where("sig_a < sig_b AND component_a != component_b")
-        .where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-        .select(F.col("sig_a").alias("a"), F.col("sig_b").alias("b"))
+        met.where(100 * F.least(n, other_n) >= PERCENT * F.greatest(n, other_n))
+        .select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
+        .groupBy(F.col("a.sig").alias("a"), F.col("b.sig").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
+        .agg(F.count(F.lit(1)).alias("met"))
     )
 
 
@@ -295,20 +311,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = shared_ngrams(only_text, bits)
 
     one_each = sets.where("sig IS NOT NULL").groupBy("sig").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    wanted = stage(one_each.join(shared.select("sig").distinct(), "sig"), "compared-sets")
-    compared = join_small(texts, wanted.select("id").distinct(), "id", "left_semi").select("text")
-    segments = stage(_segments(compared).dropDuplicates(["sig", "fragment"]), "fragments")
+    one_each = stage(one_each, "distinct-sets")
+    shared = stage(shared.join(one_each.select("sig", "n"), "sig"), "shared-ngrams")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = pairs.select(F.col("a").alias("sig")).union(pairs.select("b")).distinct()
+        ids = stage(one_each.join(compared, "sig").select("id").distinct(), "compared-documents")
+        chosen = join_small(texts, ids, "id", "left_semi", _SENT_IDS).select("text")
+        return stage(linked(pairs, stage(_segments(chosen), "fragments")), "similar-pairs")
 
     links = labels = None
     lists = shared.withColumn("component", F.col("sig"))
     for turn in range(HUB_ROUNDS + 1):
-        pairs = _to_one_hub(lists, turn) if turn < HUB_ROUNDS else _all_apart(lists, wanted)
-        pairs = stage(pairs.distinct(), "pairs")
+        pairs = _to_one_hub(lists, turn) if turn < HUB_ROUNDS else _all_apart(lists)
+        pairs = stage(pairs.select("a", "b"), "pairs")
         if pairs.isEmpty():
-            if turn < HUB_ROUNDS:  # every list lies in one component
-                break
             continue
-        found = stage(linked(pairs, segments), "similar-pairs")
+        found = similar(pairs)
         if found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)
