@@ -2,10 +2,8 @@
 
 This is the only step of the job that runs Python on the executors; Spark
 partitions the pages and calls it on Arrow batches (see ``html_tables``). The
-document tree comes from a single-pattern tokenizer (:func:`parse_document`);
-a tree built from the standard library's ``html.parser``
-(:func:`parse_document_stdlib`) follows the same rules and cross-checks it in
-tests. The reader keeps to what the job needs:
+document tree is built with the standard library's ``html.parser``. The reader
+keeps to what the job needs:
 
 * a panel is an element whose class list is exactly ``panel panel-info``;
 * its title is the text of the first ``h3`` inside its first inner ``div``;
@@ -22,13 +20,13 @@ tests. The reader keeps to what the job needs:
 
 Void and unclosed tags are tolerated the way a lenient tree builder does: an end
 tag closes the most recent open element of that name, and an end tag with no
-open element is ignored.
+open element is ignored. A new cell, row or table section closes the open one of
+the same table.
 """
 
 from __future__ import annotations
 
 import re
-from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -45,29 +43,28 @@ MISSING_TOKENS = frozenset(
 PANEL_CLASSES = ["panel", "panel-info"]
 
 _WS = re.compile(r"\s+")
-_MAX_SPAN = 1000
+# A cell that covers more slots than any real table has; the page is reported as unreadable.
+_ABSURD_SPAN = 100_000
+
+_CELLS = frozenset(("td", "th"))
+_SECTIONS = frozenset(("thead", "tbody", "tfoot"))
+# What a start tag closes within its table, if it is still open.
+_CLOSES = {
+    **dict.fromkeys(_CELLS, _CELLS),
+    "tr": _CELLS | {"tr"},
+    **dict.fromkeys(_SECTIONS, _CELLS | {"tr"} | _SECTIONS),
+}
 
 
 class _Node:
-    __slots__ = ("tag", "raw", "_attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent")
 
-    def __init__(self, tag, attrs, parent, raw=""):
+    def __init__(self, tag, attrs, parent):
         self.tag = tag
-        self.raw = raw
-        self._attrs = attrs
+        self.attrs = attrs
         self.children = []
         self.parent = parent
 
-    @property
-    def attrs(self) -> dict[str, str]:
-        if self._attrs is None:
-            self._attrs = _attrs(self.raw)
-        return self._attrs
-
-    def has_raw(self, text: str) -> bool:
-        """Cheap pre-check: can an attribute mention ``text`` at all?"""
-        return self._attrs is not None or text in self.raw.lower()
-
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
@@ -75,7 +72,19 @@ class _TreeBuilder(HTMLParser):
         self.root = _Node("#root", {}, None)
         self._open = [self.root]
 
+    def _close_unclosed(self, tag):
+        closes = _CLOSES.get(tag)
+        if closes:
+            i = len(self._open) - 1
+            last = i + 1
+            while i > 0 and self._open[i].tag != "table":
+                if self._open[i].tag in closes:
+                    last = i
+                i -= 1
+            del self._open[last:]
+
     def handle_starttag(self, tag, attrs):
+        self._close_unclosed(tag)
         node = _Node(tag, {k: (v or "") for k, v in attrs}, self._open[-1])
         self._open[-1].children.append(node)
         if tag not in VOID_TAGS:
@@ -116,96 +125,14 @@ def _add_text(node: _Node, text: str) -> None:
         kids.append(text)
 
 
-def parse_document_stdlib(html: str) -> _Node:
-    """Tree of ``html`` built from the standard library's tokenizer (the cross-check path)."""
+def parse_document(html: str) -> _Node:
+    """The element tree of ``html``."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
     return builder.root
 
 
-_ATTR = re.compile(r"""([^\s=/>][^\s=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_RAW_TEXT = ("script", "style")
-_RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])[^>]*>?" % t, re.I) for t in _RAW_TEXT}
-
-
-def _text(s: str) -> str:
-    return unescape(s) if "&" in s else s
-
-
-def _attrs(text: str) -> dict[str, str]:
-    out: dict[str, str] = {}
-    if not text or text.isspace() or text.strip() == "/":
-        return out
-    for m in _ATTR.finditer(text):
-        name = m.group(1).lower()
-        if name == "/":
-            continue
-        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
-        out.setdefault(name, _text(value) if value else "")
-    return out
-
-
-_LEX = re.compile(
-    r"""([^<]+)
-      | <(?:!--.*?(?:--!?>|\Z)
-          | ![^>]*(?:>|\Z)
-          | \?[^>]*(?:>|\Z)
-          | /([a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)
-          | ([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*)>)
-      | (<)
-    """,
-    re.S | re.X,
-)
-
-
-def parse_document(html: str) -> _Node:
-    """Tree of ``html`` from a single-pattern lexer, with the same tree rules as the cross-check path."""
-    root = _Node("#root", {}, None)
-    open_ = [root]
-    cur = root
-    pos = 0
-    n = len(html)
-    while pos < n:
-        jump = None
-        for m in _LEX.finditer(html, pos):
-            text, end_tag, start_tag, raw, lt = m.groups()
-            if text is not None:
-                _add_text(cur, _text(text))
-            elif lt is not None:
-                _add_text(cur, "<")
-            elif start_tag is not None:
-                tag = start_tag.lower()
-                node = _Node(tag, None if raw.strip(" /") else {}, cur, raw)
-                cur.children.append(node)
-                if tag in VOID_TAGS or raw.endswith("/"):
-                    continue
-                if tag in _RAW_END:
-                    jump = (node, m.end())
-                    break
-                open_.append(node)
-                cur = node
-            elif end_tag is not None:
-                tag = end_tag.lower()
-                for i in range(len(open_) - 1, 0, -1):
-                    if open_[i].tag == tag:
-                        del open_[i:]
-                        cur = open_[-1]
-                        break
-            else:
-                # A comment, declaration or processing instruction separates text.
-                cur.children.append("")
-        if jump is None:
-            break
-        node, at = jump
-        close = _RAW_END[node.tag].search(html, at)
-        stop = close.start() if close else n
-        if stop > at:
-            node.children.append(html[at:stop])
-        pos = close.end() if close else n
-    return root
-
-
 def _iter_elements(node: _Node):
     """Descendant elements in document order (iterative, so deep pages cannot overflow)."""
     stack = list(reversed([c for c in node.children if isinstance(c, _Node)]))
@@ -236,8 +163,6 @@ def _next_sibling_element(node: _Node) -> _Node | None:
 
 
 def _hidden(el: _Node) -> bool:
-    if not el.has_raw("style"):
-        return False
     style = el.attrs.get("style")
     return bool(style) and "display:none" in style.replace(" ", "").lower()
 
@@ -272,7 +197,9 @@ def _span(el: _Node, name: str) -> int:
         v = int(str(el.attrs.get(name, "1")).strip() or "1")
     except ValueError:
         return 1
-    return min(max(v, 1), _MAX_SPAN)
+    if v > _ABSURD_SPAN:
+        raise ValueError(f"{name} of {v}")
+    return max(v, 1)
 
 
 def _table_rows(table: _Node):
@@ -330,8 +257,8 @@ def _section(rows):
             [
                 (
                     _cell_text(td),
-                    _span(td, "rowspan") if td.has_raw("rowspan") and "rowspan" in td.attrs else 1,
-                    _span(td, "colspan") if td.has_raw("colspan") and "colspan" in td.attrs else 1,
+                    _span(td, "rowspan"),
+                    _span(td, "colspan"),
                 )
                 for td in _cells(tr)
             ]
@@ -357,18 +284,15 @@ def read_table(table: _Node):
 
 
 def _is_panel(el: _Node) -> bool:
-    if not el.has_raw("panel-info"):
-        return False
     return el.attrs.get("class", "").split() == PANEL_CLASSES
 
 
-def read_panels(html: str, titles: frozenset[str] | None = None, tree=None):
+def read_panels(html: str, titles: frozenset[str] | None = None):
     """All panels of a page as dicts; ``titles`` limits which tables are read.
 
-    ``tree`` builds the document tree (default: the fast tokenizer). Raises
-    whatever the tokenizer raises on a page it cannot read at all.
+    Raises whatever the parser raises on a page it cannot read at all.
     """
-    root = (tree or parse_document)(html)
+    root = parse_document(html)
     panels = []
     idx = 0
     for el in _iter_elements(root):

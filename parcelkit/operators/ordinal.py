@@ -4,7 +4,8 @@
 Instead, rows are range-partitioned and sorted on the ordering key, each task
 numbers its own rows, and a tiny per-partition count table (one row per shuffle
 partition, so its size is bounded by configuration, not data) gives each
-partition its starting offset.
+partition its starting offset. The partitioned rows are written first: the bounds of
+a range partitioning come from a sample, so rows and counts must share one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelkit.session import stage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -33,12 +36,13 @@ def dense_index(
     deterministic (and so identical when a lost task is recomputed).
     """
     n = _partitions(df, num_partitions)
-    ranged = (
+    ranged = stage(
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_dx_id", F.monotonically_increasing_id())
         .withColumn("_dx_part", F.shiftright("_dx_id", _LOCAL_BITS))
-        .withColumn("_dx_local", F.col("_dx_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .withColumn("_dx_local", F.col("_dx_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))),
+        "ordinal",
     )
     counts = ranged.groupBy("_dx_part").agg(F.count(F.lit(1)).alias("_dx_n"))
     before = Window.orderBy("_dx_part").rowsBetween(Window.unboundedPreceding, -1)

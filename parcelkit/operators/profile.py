@@ -36,6 +36,7 @@ from pyspark.sql.types import (
 )
 
 from parcelkit import schemas
+from parcelkit.session import stage
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 QUARTILES = (0.25, 0.5, 0.75)
@@ -120,7 +121,9 @@ def exact_quantiles(
         F.col("v").isNotNull()
     )
     counts = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(n_parts, "g", "v").withColumn("_part", F.spark_partition_id())
+    ranged = stage(
+        counts.repartitionByRange(n_parts, "g", "v").withColumn("_part", F.spark_partition_id()), "value-counts"
+    )
     upto = Window.partitionBy("g", "_part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_cum", F.sum("_n").over(upto))
     per_part = ranged.groupBy("g", "_part").agg(F.sum("_n").alias("_pn"))

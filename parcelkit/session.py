@@ -16,10 +16,10 @@ import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
-_shipped: set[int] = set()
+_shipped: set[str] = set()
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -73,6 +73,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/parcelkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later steps read the files, so nothing before them runs again, also after a lost executor.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``parcelkit`` importable on the executors' Python workers (once per context).
 
@@ -80,7 +90,7 @@ def ship_package(spark: SparkSession) -> None:
     where Spark distributes it to every executor.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     with _lock:
         if key in _shipped:
             return

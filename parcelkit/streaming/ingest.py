@@ -55,8 +55,7 @@ def _batch_path(out: str, stream: str, batch: int, attempt: str) -> str:
 def _writer(out: str, stream: str, transform=None):
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        if any(b == batch_id for b, _ in _committed(spark, out, stream)):
-            return
+        # A replayed batch is read and written again: its state must reach Spark's checkpoint.
         rows = transform(batch_df) if transform is not None else batch_df
         attempt = uuid.uuid4().hex[:12]
         rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(
@@ -165,21 +164,30 @@ def tax_records_stream(
     return _run(page_fields_state(page_stream, spec), "tax_outcomes", checkpoint, _writer(out, "outcomes", outcomes_of))
 
 
-def current_outcomes(spark: SparkSession, out: str) -> DataFrame | None:
+def _with_final(spark: SparkSession, out: str, batch: int) -> DataFrame | None:
+    """The outcome log and the rows of the last finish, which count as ``batch``."""
     log = read_log(spark, out, "outcomes")
+    final = commits.committed(spark, out, prefix="final", latest=True)
+    if not final:
+        return log
+    rows = spark.read.parquet(f"{out}/final/attempt={final['final']}").withColumn("_batch", F.lit(batch).cast("bigint"))
+    return rows if log is None else log.unionByName(rows)
+
+
+def current_outcomes(spark: SparkSession, out: str) -> DataFrame | None:
+    """Per worklist row its latest outcome; any batch overrules what a finish found missing."""
+    log = _with_final(spark, out, -1)
     return current(log, "row_idx") if log is not None else None
 
 
 def finish_tax_stream(spark: SparkSession, work: DataFrame, out: str) -> None:
     """After the stream has ended: worklist rows that never got a usable page get their outcome.
 
-    Written as one more committed batch of the outcome log (batch id after the
-    last one), so finishing twice changes nothing.
+    Kept apart from the batches, so the stream can go on when more pages land. Each
+    finish replaces the rows of the one before.
     """
-    done = _committed(spark, out, "outcomes_final")
-    if done:
-        return
-    cur = current_outcomes(spark, out)
+    log = read_log(spark, out, "outcomes")
+    cur = current(log, "row_idx") if log is not None else None
     missing = work if cur is None else work.join(cur.select("row_idx"), "row_idx", "left_anti")
     empty = {
         "page_id": F.lit(None).cast("bigint"),
@@ -190,16 +198,11 @@ def finish_tax_stream(spark: SparkSession, work: DataFrame, out: str) -> None:
     for r in PARCEL_SPEC:
         empty[r.name] = F.lit(None).cast("string")
     rows = validate_records(missing.select("*", *[v.alias(k) for k, v in empty.items()]))
-    last = max([b for b, _ in _committed(spark, out, "outcomes")], default=-1)
-    attempt = uuid.uuid4().hex[:12]
-    template = cur.columns if cur is not None else None
-    if template is not None:
-        rows = rows.select(*[c for c in template])
-    rows.withColumn("_batch", F.lit(last + 1).cast("bigint")).write.parquet(
-        _batch_path(out, "outcomes", last + 1, attempt)
-    )
-    _commit(spark, out, "outcomes", last + 1, attempt)
-    _commit(spark, out, "outcomes_final", 0, attempt)
+    attempt = commits.new_attempt()
+    if cur is not None:
+        rows = rows.select(*cur.columns)
+    rows.write.parquet(f"{out}/final/attempt={attempt}")
+    commits.commit(spark, out, "final", attempt)
 
 
 def current_tables(spark: SparkSession, out: str, spec: list[FieldRule] = PARCEL_SPEC):
@@ -216,10 +219,14 @@ def current_reject_reasons(spark: SparkSession, out: str) -> DataFrame:
 
 
 def batch_progress_of_stream(spark: SparkSession, out: str) -> DataFrame:
-    """Per committed micro-batch: worklist rows (re)processed, accepted and rejected, with running totals."""
+    """Per committed micro-batch: worklist rows (re)processed, accepted and rejected, with running totals.
+
+    What the last finish found missing counts as one more batch.
+    """
     from pyspark.sql import Window
 
-    log = read_log(spark, out, "outcomes")
+    last = max([b for b, _ in _committed(spark, out, "outcomes")], default=-1)
+    log = _with_final(spark, out, last + 1)
     per = log.groupBy("_batch").agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("error").isNull()).alias("accepted"),

@@ -1,11 +1,8 @@
-import os
+import time
 
-import pandas as pd
-import pytest
-from conftest import data
 from pages import assessments, full_page, page, panel, table
 
-from parcelkit.operators.html_reader import parse_document, parse_document_stdlib, read_panels, read_table
+from parcelkit.operators.html_reader import parse_document, read_panels, read_table
 
 
 def _table(html):
@@ -76,23 +73,27 @@ def test_stale_panel_order_kept():
     assert [p["rows"][0][1] for p in got] == ["1", "2"]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_fast_tokenizer_matches_stdlib_parser_on_stored_pages(folder):
-    path = os.path.join(data(folder), "parcel_pages.parquet")
-    if not os.path.exists(path):
-        pytest.skip("no such test table")
-    html = pd.read_parquet(path, columns=["html"]).html.dropna().tolist()[:300]
-    for h in html:
-        assert read_panels(h) == read_panels(h, tree=parse_document_stdlib)
+def test_pages_cut_inside_a_tag_are_read_at_once():
+    for tail in ["<td class='" + "a b=\"c' " * 5000, '<td "' + "x" * 50000, "<td " + "a='b\" " * 5000]:
+        started = time.perf_counter()
+        read_panels(page(panel("Billing", table([["a"]]))) + tail)
+        assert time.perf_counter() - started < 1
+
+
+def test_unclosed_cells_and_rows_keep_every_cell():
+    assert _table("<table><tr><td>a</td><tr><td>b</td></table>") == ([], [["a"], ["b"]])
+    assert _table("<table><tbody><tr><td>a<td>b<tr><td>c<td>d</table>") == ([], [["a", "b"], ["c", "d"]])
+    nested = "<table><tr><td>a<table><tr><td>in</table><td>b</table>"
+    assert _table(nested) == ([], [["a in", "b"]])
+
+
+def test_wide_spans_fill_every_slot():
+    assert _table("<table><tr><td colspan=1500>a</td></tr></table>") == ([], [["a"] * 1500])
 
 
 def test_lone_angle_bracket_is_text_and_comments_separate_words():
     html = "<table><tr><td>5<6 &amp; x<!-- note -->y</td><td>a<br>b</td></tr></table>"
     assert _table(html) == ([], [["5<6 & x y", "a b"]])
-    from parcelkit.operators.html_reader import _find
-
-    ref = read_table(_find(parse_document_stdlib(html), "table"))
-    assert ref == _table(html)
 
 
 def test_title_text_joins_inline_tags_without_space():

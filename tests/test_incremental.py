@@ -1,5 +1,6 @@
 """Stream and slice-wise forms give the batch job's tables; restarts add nothing."""
 
+import os
 import tempfile
 
 from conftest import data
@@ -48,6 +49,30 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     assert same(q.reject_reasons(spark, FOLDER), ingest.current_reject_reasons(spark, out))
 
 
+def test_stream_goes_on_after_a_finish_and_replays_committed_batches(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    work = worklist(read_listing(spark, FOLDER)).cache()
+
+    def go_on():
+        ingest.tax_records_stream(ingest.read_page_stream(spark, landing, 1), work, out, ckpt)
+
+    land(spark, landing, 0, 300)
+    go_on()
+    ingest.finish_tax_stream(spark, work, out)
+    # Spark's own commit of the last batch is lost after ours was written.
+    last = max(int(name) for name in os.listdir(f"{ckpt}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.rename(f"{ckpt}/commits/{name}", f"{root}/lost{name}")
+    land(spark, landing, 300, 10**9)
+    go_on()
+    ingest.finish_tax_stream(spark, work, out)
+    records, rejects = ingest.current_tables(spark, out)
+    batch = q.tax_run(spark, FOLDER)
+    assert same(batch.records, records)
+    assert same(batch.rejects, rejects)
+
+
 def test_latest_pages_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"

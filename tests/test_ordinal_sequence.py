@@ -16,6 +16,15 @@ def test_dense_index_equals_row_number_for_any_partitioning(spark):
         assert got == want
 
 
+def test_dense_index_is_right_when_bounds_are_sampled_and_all_columns_written(spark, tmp_path):
+    df = spark.range(300_000).select((F.col("id") * 7919 % 1_000_003).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    for parts in (2, 8, 32):
+        path = str(tmp_path / str(parts))
+        dense_index(df, ["k"], num_partitions=parts).write.parquet(path)
+        got = spark.read.parquet(path).orderBy("k").select("row_idx").toPandas().row_idx
+        assert (got == range(300_000)).all()
+
+
 def test_previous_row_within_key_matches_window(spark):
     rnd = random.Random(5)
     # One hot key holds most rows, as a much-fetched url would.
