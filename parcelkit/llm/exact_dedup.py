@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.llm.columns import lower_ascii, stage, text_or_empty
+from parcelkit.llm.columns import lower_ascii, text_or_empty
+from parcelkit.session import stage
 
 
 def sha256_hex(text: Column) -> Column:

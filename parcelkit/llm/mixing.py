@@ -14,8 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelkit.llm.columns import count_words, stage, text_or_empty
+from parcelkit.llm.columns import count_words, text_or_empty
 from parcelkit.llm.running_total import running_total
+from parcelkit.session import stage
 
 BLOCK_TOKENS = 1024
 MAX_EPOCHS = 3  # times a source may be repeated
@@ -178,3 +179,21 @@ def mix_sources(
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
     )
     return documents, pieces.select("slot", F.col("id").alias(id_col), "start", "length")
+
+
+def resample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its words are taken, rounded.
+
+    The columns stay as they are. Documents of sources over their target drop out.
+    """
+    key = F.struct(F.col(id_col), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))), F.col(source_col))
+    keyed = docs.withColumn("_mix_key", F.xxhash64(key))
+    taken, _ = mix_sources(keyed, "_mix_key", text_col, source_col)
+    repeats = (
+        taken.where("taken > 0")
+        .groupBy(F.col("_mix_key").alias("_mix_id"))
+        .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
+        .where("_times > 0")
+    )
+    copies = F.explode(F.sequence(F.lit(1), F.col("_times")))
+    return keyed.join(repeats, F.col("_mix_key") == F.col("_mix_id")).select(*docs.columns, copies.alias("_copy")).drop("_copy")

@@ -23,11 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.llm.columns import stage
 from parcelkit.llm.components import connected_components
 from parcelkit.llm.word_hashing import hash_words, mix
 from parcelkit.operators.joins import join_small
-from parcelkit.session import ship_package
+from parcelkit.session import ship_package, stage
 
 N = 5
 PERCENT = 75
@@ -35,8 +34,8 @@ FRAGMENTS = 16
 HUB_ROUNDS = 2
 FREQUENT = 8  # documents from which on an n-gram may be put last
 MOST_FREQUENT = 1 << 20  # n-grams put last at most, so that every task can hold them
-_HELD = 1 << 21  # n-grams a task gathers before it sends them off
-_PER_BUCKET = 1 << 20
+_HELD = 1 << 19  # n-grams a task gathers before it sends them off
+_PER_BUCKET = 1 << 18
 _SENT_IDS = 2_000_000  # ids of documents to compare that may be sent to every task
 
 
@@ -348,3 +347,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
+    groups = near_duplicates(docs, id_col, text_col)
+    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
+    return join_small(docs, stage(dropped, "near-duplicates"), F.col(id_col) == F.col("_dropped"), "left_anti", _SENT_IDS)

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.llm.bin_completion import Filling, pack
-from parcelkit.llm.columns import stage
 from parcelkit.llm.running_total import running_total
-from parcelkit.session import ship_package
+from parcelkit.session import ship_package, stage
 
 CAPACITY = 1024
 END_ID = 2  # follows each document

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.llm.columns import SPACE, let, stage, text_or_empty, words
+from parcelkit.llm.columns import SPACE, let, text_or_empty, words
 from parcelkit.operators.joins import join_small
+from parcelkit.session import stage
 
 WINDOW = 8  # words of a passage that counts as repeated within a text
 MIN_WORDS = 20

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.llm import exact_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, secret_scan, toxicity
+from parcelkit.llm import exact_dedup, mixing, ngram_join, packing, pii, quality_classifier, quality_rules, secret_scan, toxicity
 from parcelkit.llm.linear_model import fold_of, labelled_sample
 from parcelkit.session import tune
 
@@ -85,3 +85,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its number of word n-grams and the smallest id it is linked to."""
     return ngram_join.near_duplicates(read_documents(spark, folder))
+
+
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its personal data replaced by surrogates.
+
+    The key comes from the session setting ``parcelkit.pii.key``; set a secret one to publish texts.
+    """
+    key = spark.conf.get("parcelkit.pii.key", "unset").encode()
+    return pii.pseudonymize(read_documents(spark, folder), key)

@@ -16,10 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.llm.columns import stage
 from parcelkit.llm.linear_model import LinearModel, collect_features, logistic, score, sums
 from parcelkit.llm.word_hashing import mix
-from parcelkit.session import ship_package
+from parcelkit.session import ship_package, stage
 
 BUCKETS = 1 << 20
 SAMPLE = 12000  # labelled documents to train on, at most
