@@ -30,8 +30,9 @@ from parcelkit.session import ship_package, stage
 
 N = 5
 PERCENT = 75
-FRAGMENTS = 16
-HUB_ROUNDS = 2
+FRAGMENTS = 8
+HUB_ROUNDS = 2  # at least
+MORE_ROUNDS = 12  # at most, while too many pairs are left for the last round
 FREQUENT = 8  # documents from which on an n-gram may be put last
 MOST_FREQUENT = 1 << 20  # n-grams put last at most, so that every task can hold them
 _HELD = 1 << 19  # n-grams a task gathers before it sends them off
@@ -265,6 +266,15 @@ def _all_apart(lists: DataFrame) -> DataFrame:
     return _counted(met, "sig_x", "n_x", "sig_y", "n_y").where(enough)
 
 
+def _few_apart(lists: DataFrame) -> bool:
+    """Whether the last round would meet at most as many pairs as there are rows in ``lists``."""
+    groups = lists.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n"))
+    squares = groups.groupBy("gram").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inside"))
+    apart = F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)
+    found = squares.agg(F.coalesce(apart, F.lit(0)), F.coalesce(F.sum("all"), F.lit(0))).first()
+    return found[0] <= found[1]
+
+
 def _counted(met: DataFrame, sig: str, n: str, other: str, other_n: str) -> DataFrame:
     """``a, b, n_a, n_b`` and ``met``, the n-grams where they meet, of pairs close enough in size."""
     one, two = F.struct(F.col(sig).alias("sig"), F.col(n).alias("n")), F.struct(F.col(other).alias("sig"), F.col(other_n).alias("n"))
@@ -321,8 +331,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = labels = None
     lists = shared.withColumn("component", F.col("sig"))
-    for turn in range(HUB_ROUNDS + 1):
-        pairs = _to_one_hub(lists, turn) if turn < HUB_ROUNDS else _all_apart(lists)
+    turn, last = -1, False
+    while not last:
+        turn += 1
+        last = turn >= HUB_ROUNDS and (turn >= MORE_ROUNDS or _few_apart(lists))
+        pairs = _all_apart(lists) if last else _to_one_hub(lists, turn)
         pairs = stage(pairs.select("a", "b"), "pairs")
         if pairs.isEmpty():
             continue
@@ -332,7 +345,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = found if links is None else links.unionByName(found)
         labels = stage(connected_components(links), "components").withColumnRenamed("node", "sig")
         lists = shared.join(labels, "sig", "left").withColumn("component", F.coalesce("component", "sig"))
-        if turn < HUB_ROUNDS:
+        if not last:
             lists = stage(lists, "labelled-ngrams")
 
     if labels is None:

@@ -24,7 +24,7 @@ ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1  # learning rate and its delay; penalt
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the n-grams of each text. Runs don't cross texts."""
-    hashes, shapes, bounds = hash_words(texts, fold_case=False)
+    hashes, shapes, bounds = hash_words(texts, fold_case=False, with_shapes=True)
     n = len(hashes)
     text_start = np.zeros(n + 2, bool)
     text_start[bounds] = True

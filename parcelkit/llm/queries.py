@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.llm import exact_dedup, mixing, ngram_join, packing, pii, quality_classifier, quality_rules, secret_scan, toxicity
+from parcelkit.llm import exact_dedup, mixing, ngram_join, packing, pii, quality_classifier, quality_rules, repeated_text, secret_scan, toxicity
 from parcelkit.llm.linear_model import fold_of, labelled_sample
 from parcelkit.session import tune
 
@@ -94,3 +94,9 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("parcelkit.pii.key", "unset").encode()
     return pii.pseudonymize(read_documents(spark, folder), key)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without passages that occur more than once."""
+    found = repeated_text.remove_repeats(read_documents(spark, folder))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_PIECE = 1 << 20  # bytes hashed at a time
+_PIECE = 1 << 18  # bytes hashed at a time
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse
 
 SOLID = np.ones(256, bool)  # bytes of words: all but white space
@@ -64,8 +64,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
-    """Hash the words of ``texts``; with ``fold_case`` A-Z counts as a-z."""
+def hash_words(texts: pa.Array, fold_case: bool = True, with_shapes: bool = False) -> Words:
+    """Hash the words of ``texts``; with ``fold_case`` A-Z counts as a-z. Shapes are left out unless asked for."""
     data, bounds = text_bytes(texts)
     folded, exact, classes = _tables()
     table = folded if fold_case else exact
@@ -88,7 +88,8 @@ def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
             total = np.zeros(len(piece) + 1, np.uint64)
             np.cumsum(table[piece] * power[: len(piece)], out=total[1:])
             hashes.append(mix((total[ends] - total[starts]) * inverse[starts]))
-            shapes.append(np.bitwise_or.reduceat(np.where(solid, classes[piece], 0).astype(np.uint8), starts))
+            if with_shapes:
+                shapes.append(np.bitwise_or.reduceat(np.where(solid, classes[piece], 0).astype(np.uint8), starts))
             starts_at.append(starts + begin)
         begin = end
     return Words(
@@ -96,6 +97,14 @@ def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
     )
 
 
+def hash_prefixes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which the hash of any stretch follows: ``(sums[end] - sums[start]) * factors[start]``."""
+    power, inverse = _powers(max(_PIECE, 1 << len(data).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_tables()[1][data] * power[: len(data)], out=total[1:])
+    return total, inverse
+
+
 def hash_segments(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """A hash of the bytes between each pair of neighbouring ``edges``; equal bytes hash equal."""
     table = _tables()[1]
