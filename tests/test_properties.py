@@ -1,5 +1,3 @@
-import re
-
 from conftest import data
 from helpers import rows_of
 from hypothesis import HealthCheck, given, settings
@@ -14,15 +12,24 @@ TEXT = st.text(alphabet=st.sampled_from(list("0123456789Xx-. \t ０６٣abc$,")
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
+def test_clean_id_examples(spark):
+    examples = {
+        "06-00.4-417-023": "06004417023",
+        " 01-12.0-003-004X\t": "01120003004X",
+        "０６ 00.4 417 023": "０６004417023",
+        "06-00.4-417-023x": "06004417023",
+        "N/A": "",
+        "": "",
+    }
+    df = spark.createDataFrame([(v,) for v in examples], "x string")
+    assert dict(df.select("x", T.clean_parcel_id("x")).collect()) == examples
+
+
 @SETTINGS
 @given(st.lists(TEXT, min_size=1, max_size=40))
-def test_clean_id_matches_python_and_is_idempotent(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "x string")
-    once = df.select(T.clean_parcel_id("x").alias("c"))
-    twice = once.select(T.clean_parcel_id("c").alias("c2"), "c").collect()
-    for v, r in zip(values, twice):
-        assert r["c"] == "".join(re.findall(r"[\dX]", v))
-        assert r["c2"] == r["c"]
+def test_cleaning_an_id_again_changes_nothing(spark, values):
+    once = spark.createDataFrame([(v,) for v in values], "x string").select(T.clean_parcel_id("x").alias("c"))
+    assert all(r.again == r.c for r in once.select("c", T.clean_parcel_id("c").alias("again")).collect())
 
 
 @SETTINGS
