@@ -11,7 +11,8 @@ Only components are needed, so documents that are already connected are not comp
 again. Each round links the documents that share an n-gram to one of them; a last
 round compares every remaining pair that lies in different components. No link
 between components can be missed, and large groups of near copies take a number
-of comparisons in proportion to their size.
+of comparisons in proportion to their size. The last round drops a pair unmet if too few
+n-grams follow the first shared one, in either set, for the two to be similar.
 """
 
 from __future__ import annotations
@@ -31,8 +32,7 @@ from parcelkit.session import ship_package, stage
 N = 5
 PERCENT = 75
 FRAGMENTS = 8
-HUB_ROUNDS = 2  # at least
-MORE_ROUNDS = 12  # at most, while too many pairs are left for the last round
+HUB_ROUNDS = 2
 FREQUENT = 8  # documents from which on an n-gram may be put last
 MOST_FREQUENT = 1 << 20  # n-grams put last at most, so that every task can hold them
 _HELD = 1 << 19  # n-grams a task gathers before it sends them off
@@ -130,26 +130,26 @@ def frequent_ngrams(docs: DataFrame, bits: int) -> np.ndarray:
 
 
 def shared_ngrams(docs: DataFrame, bits: int) -> DataFrame:
-    """``gram, sig``: the n-grams at the start of each set that also start another one."""
+    """``gram, sig, place``: the n-grams at the start of each set that also start another one, and their places."""
     last = frequent_ngrams(docs, bits)
     order = np.argsort(last)
     sent = docs.sparkSession.sparkContext.broadcast((last[order], order))  # MOST_FREQUENT at most
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, ranks = sent.value
-        grams, sigs, hot = [], [], []
-        names = ["bucket", "grams", "sigs"]
+        grams, sigs, places, hot = [], [], [], []
+        names = ["bucket", "grams", "sigs", "places"]
 
         def send() -> pa.RecordBatch:
-            all_grams, all_sigs = np.concatenate(grams), np.concatenate(sigs)
-            by_gram = np.argsort(all_grams)
-            all_grams, all_sigs = all_grams[by_gram], all_sigs[by_gram]
+            by_gram = np.argsort(np.concatenate(grams))
+            all_grams, all_sigs, all_places = (np.concatenate(x)[by_gram] for x in (grams, sigs, places))
             rows = [
-                (bucket, _short(all_grams[part], bits).tobytes(), all_sigs[part].tobytes())
+                (bucket, _short(all_grams[part], bits).tobytes(), all_sigs[part].tobytes(), all_places[part].tobytes())
                 for bucket, part in _by_bucket(all_grams, bits)
             ]
             grams.clear()
             sigs.clear()
+            places.clear()
             return pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names)
 
         for batch in batches:
@@ -164,9 +164,11 @@ def shared_ngrams(docs: DataFrame, bits: int) -> DataFrame:
                 sig = _signature(found)
                 grams.append(rare)
                 sigs.append(np.full(len(rare), sig, np.int64))
+                places.append(np.arange(len(rare), dtype=np.int32))
                 if len(rare) < need:
                     frequent_ids = ids[often][np.argsort(ranks[place[often]])][: need - len(rare)]
-                    hot.append((-1, frequent_ids.tobytes(), np.int64(sig).tobytes()))
+                    follow = np.arange(len(rare), len(rare) + len(frequent_ids), dtype=np.int32)
+                    hot.append((-1, frequent_ids.tobytes(), np.int64(sig).tobytes(), follow.tobytes()))
             if hot:
                 yield pa.record_batch([pa.array(c) for c in zip(*hot, strict=True)], names)
                 hot.clear()
@@ -178,15 +180,17 @@ def shared_ngrams(docs: DataFrame, bits: int) -> DataFrame:
     def shared(key: tuple, table: pa.Table) -> pa.Table:
         grams = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint32)
         sigs = np.frombuffer(b"".join(table.column("sigs").to_pylist()), np.int64)
+        places = np.frombuffer(b"".join(table.column("places").to_pylist()), np.int32)
         order = np.lexsort((sigs, grams))
-        grams, sigs = grams[order], sigs[order]
+        grams, sigs, places = grams[order], sigs[order], places[order]
         new = np.ones(len(grams), bool)
         new[1:] = (grams[1:] != grams[:-1]) | (sigs[1:] != sigs[:-1])  # copies of a set count once
-        grams, sigs = grams[new], sigs[new]
+        grams, sigs, places = grams[new], sigs[new], places[new]
         same = np.zeros(len(grams) + 1, bool)
         same[1:-1] = grams[1:] == grams[:-1]
         both = same[1:] | same[:-1]
-        return pa.table({"gram": (np.int64(key[0].as_py()) << 32) + grams[both].astype(np.int64), "sig": sigs[both]})
+        ids = (np.int64(key[0].as_py()) << 32) + grams[both].astype(np.int64)
+        return pa.table({"gram": ids, "sig": sigs[both], "place": places[both]})
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,13 +198,15 @@ def shared_ngrams(docs: DataFrame, bits: int) -> DataFrame:
             sigs = np.frombuffer(b"".join(batch.column("sigs").to_pylist()), np.int64)
             if grams:
                 repeated = np.repeat(sigs, [len(g) for g in grams])
-                yield pa.record_batch([pa.array(np.concatenate(grams)), pa.array(repeated)], ["gram", "sig"])
+                places = np.frombuffer(b"".join(batch.column("places").to_pylist()), np.int32)
+                columns = [pa.array(np.concatenate(grams)), pa.array(repeated), pa.array(places)]
+                yield pa.record_batch(columns, ["gram", "sig", "place"])
 
-    posted = docs.mapInArrow(post, "bucket long, grams binary, sigs binary")
+    posted = docs.mapInArrow(post, "bucket long, grams binary, sigs binary, places binary")
     # Rare n-grams meet in bounded buckets. Frequent ones may be in any number of documents, so
     # they stay rows that Spark aggregates; they are shared by definition.
-    rare = posted.where("bucket >= 0").groupBy("bucket").applyInArrow(shared, "gram long, sig long")
-    hot = posted.where("bucket < 0").mapInArrow(unpack, "gram long, sig long").distinct()
+    rare = posted.where("bucket >= 0").groupBy("bucket").applyInArrow(shared, "gram long, sig long, place int")
+    hot = posted.where("bucket < 0").mapInArrow(unpack, "gram long, sig long, place int").distinct()
     return rare.unionByName(hot)
 
 
@@ -252,27 +258,19 @@ def _to_one_hub(lists: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_apart(lists: DataFrame) -> DataFrame:
-    """All pairs of different components that can be similar, given the n-grams they start with.
+    """All pairs of different components that can be similar, given where their first shared n-gram lies.
 
-    Beyond the starts, the set whose start ends first can have all its other n-grams in common.
+    All that two sets share follows that n-gram in both, so enough n-grams must follow. A
+    similar pair passes at its first shared n-gram; later ones need not pass.
     """
     mixed = lists.join(_mixed(lists).select("gram"), "gram", "left_semi")
     left, right = (
-        mixed.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("sig", "component", "n"))) for side in "xy"
+        mixed.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("sig", "component", "n", "place"))) for side in "xy"
     )
-    met = left.join(right, "gram").where("sig_x < sig_y AND component_x != component_y")
-    beyond = F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100) - 1
-    enough = (100 + PERCENT) * (F.col("met") + beyond) >= PERCENT * (F.col("n_a") + F.col("n_b"))
-    return _counted(met, "sig_x", "n_x", "sig_y", "n_y").where(enough)
-
-
-def _few_apart(lists: DataFrame) -> bool:
-    """Whether the last round would meet at most as many pairs as there are rows in ``lists``."""
-    groups = lists.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n"))
-    squares = groups.groupBy("gram").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-    apart = F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)
-    found = squares.agg(F.coalesce(apart, F.lit(0)), F.coalesce(F.sum("all"), F.lit(0))).first()
-    return found[0] <= found[1]
+    rest = F.least(F.col("n_x") - F.col("place_x"), F.col("n_y") - F.col("place_y"))
+    enough = (100 + PERCENT) * rest >= PERCENT * (F.col("n_x") + F.col("n_y"))
+    met = left.join(right, "gram").where("sig_x < sig_y AND component_x != component_y").where(enough)
+    return _counted(met, "sig_x", "n_x", "sig_y", "n_y")
 
 
 def _counted(met: DataFrame, sig: str, n: str, other: str, other_n: str) -> DataFrame:
@@ -331,10 +329,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = labels = None
     lists = shared.withColumn("component", F.col("sig"))
-    turn, last = -1, False
-    while not last:
-        turn += 1
-        last = turn >= HUB_ROUNDS and (turn >= MORE_ROUNDS or _few_apart(lists))
+    for turn in range(HUB_ROUNDS + 1):
+        last = turn == HUB_ROUNDS
         pairs = _all_apart(lists) if last else _to_one_hub(lists, turn)
         pairs = stage(pairs.select("a", "b"), "pairs")
         if pairs.isEmpty():
