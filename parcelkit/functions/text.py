@@ -11,7 +11,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType
+from pyspark.sql.types import DataType, DecimalType, IntegerType
 
 # Java regex: Unicode-aware white space at either end of a string.
 _OUTER_WS = r"(?U)^\s+|\s+$"
@@ -99,6 +99,26 @@ def to_decimal(c: Column | str, dtype: DataType) -> Column:
     return F.regexp_replace(strip_ws(c), r"[$,]", "").try_cast(dtype)
 
 
+def typed_text(c: Column | str, dtype: str) -> Column:
+    """Text as a value of the named Spark type; NULL when it does not fit.
+
+    Integers are ASCII digits only, dates are written ``MM/DD/YYYY``, decimals as in
+    :func:`to_decimal`.
+    """
+    name = dtype.replace(" ", "").lower()
+    if name == "string":
+        return _col(c)
+    if name.startswith("decimal"):
+        precision, scale = re.fullmatch(r"decimal\((\d+),(\d+)\)", name).groups()
+        return to_decimal(c, DecimalType(int(precision), int(scale)))
+    if name in ("int", "integer"):
+        return parse_year(c)
+    if name == "date":
+        iso = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+        return F.when(_col(c).rlike(iso), F.regexp_replace(_col(c), iso, "$3-$1-$2").try_cast("date"))
+    return strip_ws(c).try_cast(name)
+
+
 def owner_key(c: Column | str) -> Column:
     """Owner name normalised for grouping: upper case, white space runs collapsed, trimmed."""
     return collapse_ws(F.upper(_col(c)))

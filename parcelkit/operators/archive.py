@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelkit import schemas
@@ -67,12 +67,59 @@ def upsert_archive(archive_typed: DataFrame, run_records: DataFrame) -> DataFram
     return run.unionByName(kept)
 
 
-def _as_text_fields(df: DataFrame, value_name: str) -> DataFrame:
-    cells = F.array(
-        *[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("v")) for c in FIELDS]
+def restore_ids(archive: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Archive rows with the leading zeros of ``parcel_number`` restored from ``known_ids`` (``parcel``).
+
+    Adds ``stored_number`` and ``status``: 'known' ids stay; an id that becomes exactly one known
+    id by leading zeros is 'restored'; several make it 'ambiguous' and none 'unknown'.
+    """
+    ids = known_ids.where("parcel != ''").select("parcel").distinct()
+    zeros = F.length("parcel") - F.length(F.regexp_replace("parcel", "^0+", ""))
+    cut = F.transform(F.sequence(F.lit(0), zeros), lambda n: F.struct(n.alias("n"), F.col("parcel").substr(n + 1, F.length("parcel")).alias("stored")))
+    forms = ids.select("parcel", F.explode(cut).alias("cut")).where("cut.stored != ''")
+    found = forms.groupBy(F.col("cut.stored").alias("stored_number")).agg(
+        F.bool_or(F.col("cut.n") == 0).alias("_known"),
+        F.count_if(F.col("cut.n") > 0).alias("_longer"),
+        F.min(F.when(F.col("cut.n") > 0, F.col("parcel"))).alias("_restored"),
+    )
+    status = (
+        F.when(F.col("_known"), "known")
+        .when(F.col("_longer") == 1, "restored")
+        .when(F.col("_longer") > 1, "ambiguous")
+        .otherwise("unknown")
+    )
+    joined = archive.withColumn("stored_number", F.col("parcel_number")).join(found, "stored_number", "left")
+    number = F.when(F.col("status") == "restored", F.col("_restored")).otherwise(F.col("stored_number"))
+    return (
+        joined.withColumn("status", status)
+        .withColumn("parcel_number", number)
+        .select(*schemas.RECORD_COLUMNS, "stored_number", "status")
+    )
+
+
+def year_gaps(known: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Missing years between successive known years of a parcel, and how many rejects fall into them.
+
+    ``known`` has ``parcel_number, year``. A parcel's distinct years are few, so they fit one window.
+    """
+    years = known.where("parcel_number IS NOT NULL AND year IS NOT NULL").select(*KEY).distinct()
+    following = F.lead("year").over(Window.partitionBy("parcel_number").orderBy("year"))
+    gaps = years.select("parcel_number", F.col("year").alias("last_year"), following.alias("next_year")).where(
+        "next_year - last_year > 1"
+    )
+    rejected = (
+        rejects.select(F.col("parcel").alias("parcel_number"), parse_year("year").alias("year"))
+        .groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return df.select(*KEY, F.explode(cells).alias("e")).select(
-        *KEY, "e.field", F.col("e.v").alias(value_name)
+    inside = gaps.join(rejected, "parcel_number").where("year > last_year AND year < next_year")
+    counts = inside.groupBy("parcel_number", "last_year").agg(F.sum("n").alias("n_rejected"))
+    return gaps.join(counts, ["parcel_number", "last_year"], "left").select(
+        "parcel_number",
+        "last_year",
+        "next_year",
+        (F.col("next_year") - F.col("last_year") - 1).cast("bigint").alias("n_missing"),
+        F.coalesce("n_rejected", F.lit(0)).cast("bigint").alias("n_rejected"),
     )
 
 
@@ -82,9 +129,17 @@ def run_differences(run_records: DataFrame, archive_typed: DataFrame) -> DataFra
     NULL equals NULL and differs from any value; values are shown as text
     (decimals in plain notation at their scale).
     """
-    run = _as_text_fields(one_record_per_key(run_records), "run_value")
-    arch = _as_text_fields(archive_typed.select(*schemas.RECORD_COLUMNS), "archive_value").distinct()
-    both = run.join(arch, KEY + ["field"])
-    return both.where(~F.col("run_value").eqNullSafe(F.col("archive_value"))).select(
-        *KEY, "field", "run_value", "archive_value"
+    run = one_record_per_key(run_records).select(*KEY, F.struct(*FIELDS).alias("run"))
+    arch = archive_typed.select(*schemas.RECORD_COLUMNS).distinct().select(*KEY, F.struct(*FIELDS).alias("arch"))
+    values = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("field"),
+                F.col(f"run.{c}").cast("string").alias("run_value"),
+                F.col(f"arch.{c}").cast("string").alias("archive_value"),
+            )
+            for c in FIELDS
+        ]
     )
+    differing = F.filter(values, lambda v: ~v["run_value"].eqNullSafe(v["archive_value"]))
+    return run.join(arch, KEY).select(*KEY, F.inline(differing)).distinct()

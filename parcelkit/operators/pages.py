@@ -118,12 +118,12 @@ def page_fields(pages: DataFrame, spec: list[FieldRule] = PARCEL_SPEC) -> DataFr
     return assemble_fields(parsed, spec)
 
 
-def latest_page_fields(fields: DataFrame) -> DataFrame:
-    """The fields of each url's latest usable fetch (one row per url)."""
+def latest_page_fields(fields: DataFrame, order: tuple[str, ...] = ("fetched_at", "page_id")) -> DataFrame:
+    """The fields of each url's latest usable fetch (one row per url), the last one in ``order``."""
     cols = [c for c in fields.columns if c != "url"]
     return (
         fields.groupBy("url")
-        .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("_p"))
+        .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_p"))
         .select("url", "_p.*")
     )
 

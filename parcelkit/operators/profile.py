@@ -233,9 +233,9 @@ def infer_column_types(df: DataFrame, columns: list[str] | None = None) -> DataF
         missing = v.isNull() | (v == "") | v.isin(tokens)
         aggs += [
             F.count_if(missing).alias(f"miss{i}"),
-            F.bool_and(missing | v.rlike(r"^[+-]?[0-9]+$")).alias(f"int{i}"),
+            F.bool_and(missing | v.rlike(r"^[+-]?[0-9]+\z")).alias(f"int{i}"),
             F.bool_and(
-                missing | v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+                missing | v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
             ).alias(f"flt{i}"),
         ]
     wide = df.agg(*aggs)

@@ -9,19 +9,16 @@ failing field in rule order is reported as ``<code>:<field>``.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
 
 from parcelkit import schemas
 from parcelkit.functions.text import (
     has_label,
     parse_year,
-    strip_ws,
-    to_decimal,
+    typed_text,
     value_after_label,
 )
 from parcelkit.operators.html_tables import (
@@ -187,37 +184,27 @@ def validate_records(joined: DataFrame) -> DataFrame:
     )
 
 
-def type_records(outcomes: DataFrame, spec: list[FieldRule] = PARCEL_SPEC) -> DataFrame:
-    """Typed record columns: ``row_idx``, ``parcel_number``, ``year`` and the rule fields.
+def typed_fields(spec: list[FieldRule]) -> list[Column]:
+    """The field texts of ``spec`` as values of their declared types (NULL where a text does not fit)."""
+    return [typed_text(rule.name, rule.dtype).alias(rule.name) for rule in spec]
+
+
+def type_records(outcomes: DataFrame, spec: list[FieldRule] = PARCEL_SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed record columns: ``row_idx``, ``parcel_number``, ``year``, the rule fields and those to ``keep``.
 
     Amounts lose outer white space, ``$`` and ``,`` and become decimals (NULL if
     not a number); texts stay as read.
     """
-    by_name = {r.name: r for r in spec}
-    cols = [F.col("row_idx"), F.col("parcel").alias("parcel_number"), parse_year("year").alias("year")]
-    ordered = [c for c in schemas.RECORD_COLUMNS if c in by_name] + [
-        r.name for r in spec if r.name not in schemas.RECORD_COLUMNS
-    ]
-    for name in ordered:
-        dtype = by_name[name].dtype
-        if dtype.startswith("decimal"):
-            cols.append(to_decimal(name, _parse_type(dtype)).alias(name))
-        elif dtype in ("int", "integer", "bigint", "double"):
-            cols.append(strip_ws(name).try_cast(dtype).alias(name))
-        else:
-            cols.append(F.col(name))
-    return outcomes.select(*cols)
-
-
-def _parse_type(name: str) -> DataType:
-    m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", name.strip().lower())
-    if not m:
-        raise ValueError(f"unsupported decimal type {name!r}")
-    return DecimalType(int(m.group(1)), int(m.group(2)))
-
-
-def route_outcomes(outcomes: DataFrame, spec: list[FieldRule] = PARCEL_SPEC) -> tuple[DataFrame, DataFrame]:
+    place = {name: i for i, name in enumerate(schemas.RECORD_COLUMNS)}
+    ordered = sorted(spec, key=lambda rule: place.get(rule.name, len(place)))
+    key = [F.col("row_idx"), F.col("parcel").alias("parcel_number"), parse_year("year").alias("year")]
+    return outcomes.select(*key, *typed_fields(ordered), *keep)
+
+
+def route_outcomes(
+    outcomes: DataFrame, spec: list[FieldRule] = PARCEL_SPEC, keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Split outcomes into typed records (accepted) and rejects (``row_idx, parcel, year, error``)."""
-    records = type_records(outcomes.where(F.col("error").isNull()), spec)
+    records = type_records(outcomes.where(F.col("error").isNull()), spec, keep)
     rejects = outcomes.where(F.col("error").isNotNull()).select("row_idx", "parcel", "year", "error")
     return records, rejects

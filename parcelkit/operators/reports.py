@@ -206,3 +206,24 @@ def tax_computation_check(records: DataFrame, tolerance: str = "0.01") -> DataFr
         expected.alias("expected_tax"), diff.alias("difference"),
     )
     return out.where(F.col("difference").isNull() | (F.abs("difference") > F.lit(tolerance).cast("decimal(19,2)")))
+
+
+def billed_vs_tax_check(records: DataFrame) -> DataFrame:
+    """Records whose total billed differs from their total tax; a missing amount differs from any other."""
+    return records.where(~F.col("total_billed").eqNullSafe(F.col("total_tax"))).select(
+        "parcel_number",
+        "year",
+        "total_tax",
+        "total_billed",
+        (F.col("total_billed") - F.col("total_tax")).cast("decimal(19,2)").alias("difference"),
+    )
+
+
+def township_name_mismatches(records: DataFrame, townships: DataFrame) -> DataFrame:
+    """Township names of records that equal no known name, in any case and without outer white space."""
+    names = records.where("township IS NOT NULL").select(F.upper(strip_ws("township")).alias("township"), "parcel_number")
+    counts = names.groupBy("township").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_distinct("parcel_number").alias("n_parcels")
+    )
+    known = townships.select(F.upper(strip_ws("township_name")).alias("township"))
+    return join_small(counts, known, "township", "left_anti")

@@ -8,6 +8,7 @@ reports read that table, the way a scheduled job and its reports would.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,35 +18,59 @@ from parcelkit.operators import archive as arch
 from parcelkit.operators import history, pages as pg, reports
 from parcelkit.operators.html_tables import extract_panels, extract_table_cells, parse_pages, resolve_panels
 from parcelkit.operators.profile import infer_column_types, profile
-from parcelkit.operators.records import PARCEL_SPEC, route_outcomes, type_records
+from parcelkit.operators.records import PARCEL_SPEC, typed_fields
 from parcelkit.operators.sampling import head, random_sample, stride_sample
 from parcelkit.operators.slices import assign_batches, batch_progress as slice_progress
+from parcelkit.operators.table_rows import TAX_HISTORY, TAX_HISTORY_TITLE, latest_table_rows
 from parcelkit.operators.worklist import listing_keys as keys_of_listing
 from parcelkit.operators.worklist import worklist as build_work
-from parcelkit.plans.tax_run import TaxRun, open_run, run_tax_job
-from parcelkit.session import new_work_dir, tune
+from parcelkit.plans.tax_run import TaxRun, open_run, refresh_tax_job, run_tax_job
+from parcelkit.session import new_work_dir, stage, tune
 from parcelkit.sources import csv_io
-from parcelkit.sources.tables import read_archive, read_listing, read_pages, read_townships
+from parcelkit.sources.tables import files_of, read_archive, read_listing, read_pages, read_townships
 
 WORK_COLUMNS = ["row_idx", "line_no", "parcel", "year", "url"]
 RAW_FIELDS = [r.name for r in PARCEL_SPEC]
 
-_runs: dict[tuple[str, str], str] = {}
-_runs_lock = threading.Lock()
+_made: dict[tuple, str] = {}
+_made_lock = threading.Lock()
 
 
-def tax_run(spark: SparkSession, folder: str, fresh: bool = False) -> TaxRun:
-    """The session's run of the batch job over ``folder`` (run once, then reused)."""
+def _made_once(
+    spark: SparkSession, folder: str, name: str, tables: list[str], make: Callable[[], str], fresh: bool = False
+) -> str:
+    """The folder that ``make`` wrote for the present files of ``tables``; made again when they change."""
     tune(spark)
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    with _runs_lock:
-        out = None if fresh else _runs.get(key)
-    if out is not None:
-        return open_run(spark, out)
-    run = run_tax_job(spark, read_listing(spark, folder), read_pages(spark, folder))
-    with _runs_lock:
-        _runs[key] = run.out_dir
-    return run
+    files = tuple(files_of(spark, f"{folder.rstrip('/')}/{table}.parquet") for table in tables)
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), name, files)
+    with _made_lock:
+        out = None if fresh else _made.get(key)
+    if out is None:
+        out = make()
+        with _made_lock:
+            _made[key] = out
+    return out
+
+
+def tax_run(spark: SparkSession, folder: str, fresh: bool = False) -> TaxRun:
+    """The session's run of the batch job over the folder's present files (run once, then reused)."""
+
+    def make() -> str:
+        return run_tax_job(spark, read_listing(spark, folder), read_pages(spark, folder)).out_dir
+
+    return open_run(spark, _made_once(spark, folder, "run", ["parcel_listing", "parcel_pages"], make, fresh))
+
+
+def refreshed_run(spark: SparkSession, folder: str, fresh: bool = False) -> TaxRun:
+    """A run over the stored pages, then brought up to date with the follow-up pages."""
+
+    def make() -> str:
+        listing = read_listing(spark, folder)
+        first = run_tax_job(spark, listing, read_pages(spark, folder))
+        return refresh_tax_job(spark, first.out_dir, listing, read_pages(spark, folder, "followup_pages")).out_dir
+
+    tables = ["parcel_listing", "parcel_pages", "followup_pages"]
+    return open_run(spark, _made_once(spark, folder, "refreshed-run", tables, make, fresh))
 
 
 def _work(spark: SparkSession, folder: str, skip_lines: int = 0) -> DataFrame:
@@ -110,25 +135,20 @@ def listing_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- fetch archive ----------------------------------------------------------
 
-_indexes: dict[tuple[str, str], str] = {}
-
 
 def fetch_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct fetch with its metadata and whether it has a body.
 
-    Written once per session and folder, so metadata reports do not read the
+    Written once per session and state of the folder, so metadata reports do not read the
     page bodies again.
     """
-    tune(spark)
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    with _runs_lock:
-        out = _indexes.get(key)
-    if out is None:
+
+    def make() -> str:
         out = new_work_dir(spark, "fetch-index")
         pg.fetch_metadata(read_pages(spark, folder)).write.parquet(out)
-        with _runs_lock:
-            _indexes[key] = out
-    return spark.read.parquet(out)
+        return out
+
+    return spark.read.parquet(_made_once(spark, folder, "fetch-index", ["parcel_pages"], make))
 
 
 def latest_usable_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,25 +167,19 @@ def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pg.orphan_pages(fetch_index(spark, folder), _work(spark, folder))
 
 
-_parsed: dict[tuple[str, str], str] = {}
-
-
 def _parsed_stored_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct stored page with a body, parsed once per session and written as a table.
+    """Every distinct stored page with a body, parsed once and written as a table.
 
     Copies of a page_id are collapsed after the parse, on the parsed rows.
     """
-    tune(spark)
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    with _runs_lock:
-        out = _parsed.get(key)
-    if out is None:
+
+    def make() -> str:
         out = new_work_dir(spark, "parsed-pages")
         pages = read_pages(spark, folder).where(F.col("html").isNotNull())
         parse_pages(pages, keep=["page_id", "url", "http_status"]).dropDuplicates(["page_id"]).write.parquet(out)
-        with _runs_lock:
-            _parsed[key] = out
-    return spark.read.parquet(out)
+        return out
+
+    return spark.read.parquet(_made_once(spark, folder, "parsed-pages", ["parcel_pages"], make))
 
 
 def page_panels(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +240,13 @@ def spec_driven_extraction(spark: SparkSession, folder: str) -> DataFrame:
     ]
     tune(spark)
     fields = page_fields(read_pages(spark, folder), spec).dropDuplicates(["page_id"])
-    return fields.select("page_id", "url", *[r.name for r in spec], F.col("field_error").alias("error"))
+    return fields.select("page_id", "url", *typed_fields(spec), F.col("field_error").alias("error"))
+
+
+def tax_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Prior-year tax rows printed on each url's latest usable page, typed."""
+    tune(spark)
+    return latest_table_rows(read_pages(spark, folder), TAX_HISTORY_TITLE, TAX_HISTORY)
 
 
 # --- the batch job and its outcomes -----------------------------------------
@@ -373,12 +393,37 @@ def archive_run_differences(spark: SparkSession, folder: str) -> DataFrame:
     return arch.run_differences(_records(spark, folder), arch.type_archive(read_archive(spark, folder)))
 
 
-def typed_records_from_outcomes(outcomes: DataFrame) -> DataFrame:
-    return type_records(outcomes.where(F.col("error").isNull()))
+def restore_archive_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive with the leading zeros of its parcel ids restored from the listing, written as a table."""
+    tune(spark)
+    return stage(arch.restore_ids(read_archive(spark, folder), listing_keys(spark, folder)), "archive-ids")
+
+
+def parcel_year_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Years missing inside each parcel's records of the run and the archive, with the rejects among them."""
+    run = tax_run(spark, folder)
+    archived = arch.type_archive(restore_archive_ids(spark, folder))
+    known = run.records.select(*arch.KEY).unionByName(archived.select(*arch.KEY))
+    return arch.year_gaps(known, run.rejects)
+
+
+# --- follow-up pages --------------------------------------------------------
+
+
+def refresh_tax_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of a finished run brought up to date with the follow-up pages."""
+    return refreshed_run(spark, folder, fresh=True).records
+
+
+def billed_vs_tax_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose bill differs from the tax printed on the same page."""
+    return reports.billed_vs_tax_check(arch.one_record_per_key(refreshed_run(spark, folder).records))
 
 
-def split_outcomes(outcomes: DataFrame):
-    return route_outcomes(outcomes)
+def township_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Township names on records that match no known township."""
+    records = arch.one_record_per_key(refreshed_run(spark, folder).records)
+    return reports.township_name_mismatches(records, read_townships(spark, folder))
 
 
 # --- slice-wise run ---------------------------------------------------------

@@ -21,11 +21,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.operators.pages import latest_page_fields, page_fields
+from parcelkit.operators.joins import join_small
+from parcelkit.operators.pages import is_usable, latest_page_fields, page_fields
 from parcelkit.operators.records import PARCEL_SPEC, FieldRule, route_outcomes, validate_records
 from parcelkit.operators.worklist import DEFAULT_BASE_URL, JOB_TOWNSHIPS, worklist
 from parcelkit.plans import commits
-from parcelkit.session import new_work_dir
+from parcelkit.session import new_work_dir, stage
 
 
 def tax_outcomes(
@@ -105,5 +106,40 @@ def open_run(spark: SparkSession, out: str) -> TaxRun:
     )
 
 
-def accepted(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("error").isNull())
+def refresh_tax_job(
+    spark: SparkSession, out: str, listing: DataFrame, pages: DataFrame, spec: list[FieldRule] = PARCEL_SPEC
+) -> TaxRun:
+    """Bring the run under ``out`` up to date with newly fetched ``pages``; its records gain ``page_round``.
+
+    Only usable pages whose ``page_id`` the run has not read are parsed; without any, the run
+    stays as it is. A url's latest fetch decides, on a tie the one of the later round. The run's
+    ``page_round`` is 1 for its first pages and grows by one with each refresh.
+    """
+    out = out.rstrip("/")
+    known = open_run(spark, out).fetch_fields
+    if "page_round" not in known.columns:
+        known = known.withColumn("page_round", F.lit(1))
+    arrived = pages.where(is_usable()).select("page_id").distinct()
+    new = stage(arrived.join(known.select("page_id"), "page_id", "left_anti"), "new-pages")
+    unread = not new.isEmpty()
+    if not unread and "page_round" in open_run(spark, out).records.columns:
+        return open_run(spark, out)
+    fields = known
+    if unread:
+        this_round = known.agg(F.coalesce(F.max("page_round"), F.lit(1))).first()[0] + 1
+        read = page_fields(join_small(pages, new, "page_id", "left_semi"), spec)
+        fields = known.unionByName(read.withColumn("page_round", F.lit(this_round)))
+
+    attempt = commits.new_attempt()
+
+    def written(df: DataFrame, table: str) -> DataFrame:
+        return write_outcomes(df, f"{out}/{table}/attempt={attempt}")
+
+    fields = written(fields, "fetch_fields")
+    latest = latest_page_fields(fields, ("fetched_at", "page_round", "page_id"))
+    outcomes = written(validate_records(worklist(listing).join(latest, "url", "left")), "outcomes")
+    records, rejects = route_outcomes(outcomes, spec, keep=("page_round",))
+    written(records, "records")
+    written(rejects, "rejects")
+    commits.commit(spark, out, "run", attempt)
+    return open_run(spark, out)

@@ -69,15 +69,37 @@ def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType()) for c in columns])
 
 
-def read_listing_csv(spark: SparkSession, path: str, skip_rows: int = 0) -> DataFrame:
+# Listing columns by their headers in the export.
+EXPORT_HEADERS = {
+    "Year": "tax_year",
+    "Property Account Number": "account_number",
+    "Township Code": "township_code",
+    "Owner Name": "owner_name",
+    "Site Address": "site_address",
+}
+
+
+def read_listing_csv(spark: SparkSession, path: str, skip_rows: int = 0, multi_line: bool = True) -> DataFrame:
     """A headed listing export as strings in file order, with ``row_idx`` from 0.
 
     Rows are ordered by file, then by position in the file; the first
-    ``skip_rows`` data rows are dropped.
+    ``skip_rows`` data rows are dropped. With ``multi_line`` a field may hold line breaks, and
+    each file is read by one task; without it Spark splits large files.
     """
-    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
-    located = raw.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_pos", F.monotonically_increasing_id()
+    options = READ_OPTIONS | {"multiLine": str(multi_line).lower(), "inferSchema": "false"}
+    located = spark.read.options(**options).csv(path).select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
-    indexed = dense_index(located, ["_file", "_pos"])
-    return indexed.where(F.col("row_idx") >= skip_rows).drop("_file", "_pos")
+    indexed = dense_index(located, ["_file", "_block", "_pos"])
+    return indexed.where(F.col("row_idx") >= skip_rows).drop("_file", "_block", "_pos")
+
+
+def read_export(
+    spark: SparkSession, path: str, headers: dict[str, str] = EXPORT_HEADERS, multi_line: bool = True
+) -> DataFrame:
+    """The exported CSV as a listing: ``line_no`` in file order and the columns that ``headers`` names."""
+    rows = read_listing_csv(spark, path, multi_line=multi_line)
+    return rows.select(F.col("row_idx").alias("line_no"), *(F.col(f"`{h}`").alias(c) for h, c in headers.items()))

@@ -22,9 +22,20 @@ def read_listing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.LISTING).parquet(_path(folder, "parcel_listing"))
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+def files_of(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of change of every file under ``path``, on any file system Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(target, True)
+    files = []
+    while found.hasNext():
+        file = found.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(files))
+
+
+def read_pages(spark: SparkSession, folder: str, table: str = "parcel_pages") -> DataFrame:
     """The archive of fetched parcel detail pages, one row per landed fetch."""
-    return spark.read.schema(schemas.PAGES).parquet(_path(folder, "parcel_pages"))
+    return spark.read.schema(schemas.PAGES).parquet(_path(folder, table))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
