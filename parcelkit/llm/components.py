@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from parcelkit.session import stage
 
 
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``): the smallest node it can reach.
 
@@ -17,8 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a minimum per node and a join, so a node with very many links needs no task of its own.
     """
     edges = stage(links.where("a != b").select("a", "b").distinct(), "links")
-    before = None
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -32,10 +30,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             "links",
         )
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            break
-        before = state
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node either hangs on one smaller node or has others hanging on it, never both."""
+    ends = edges.select(F.col("a").alias("node"), F.when(F.col("a") > F.col("b"), 1).otherwise(2).alias("uses")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("uses"))
+    )
+    # A node that hangs on one other has one row of 1; a centre has only rows of 0.
+    used = ends.groupBy("node").agg(F.sum("uses").alias("up"), F.count_if(F.col("uses") == 0).alias("down"))
+    return used.where("up > 1 OR (up = 1 AND down > 0)").isEmpty()
