@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import sys
+import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,7 +23,11 @@ from pyspark.sql import functions as F
 from parcelkit.session import ship_package
 
 #: Characters that replace each other. Each alphabet keeps vowels apart from consonants.
-CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+CLASSES = (
+    "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåéèêëíìîïóòôöõøúùûü", "çćčđğłñńřśşšźżž",
+    "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ёєії", "ґђјљњћџ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ",
+    "աեէըիոօ", "բգդզթժլխծկհձղճմյնշչպջռսվտրցփքֆ",
+)
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Г-н|Г-жа|Κύριος|Κυρία"
 FIRST = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}\b",
@@ -30,34 +37,66 @@ FIRST = {
     "name": rf"\b(?:{TITLES})\.?\s+\K\p{{Lu}}[\p{{L}}'-]+(?:\s\p{{Lu}}[\p{{L}}'-]+){{0,2}}",
 }
 ENTITY = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in FIRST.items()))
-MAY_HOLD = regex.compile(rf"[0-9@]|\b(?:{TITLES})\b")
+MAY_HOLD = regex.compile(rf"[\d@]|\b(?:{TITLES})\b")
 
-_PLACE = {c: (chars, i) for chars in CLASSES for i, c in enumerate(chars)}
 _ROUNDS = 6
 
 
-def _shuffled(values: list[int], sizes: list[int], tweak: str, key: bytes) -> list[int]:
-    """A keyed one-to-one map of the numbers below ``sizes``, by a Feistel network."""
+def _places() -> dict[str, tuple[str, int]]:
+    """The class of every letter and digit, and its place there.
+
+    Those outside ``CLASSES`` are replaced by others of their script and case.
+    """
+    classes = [*CLASSES, *(chars.upper() for chars in CLASSES[1:])]
+    listed = set("".join(classes))
+    others = defaultdict(list)
+    for c in map(chr, range(sys.maxunicode + 1)):
+        kind = unicodedata.category(c)
+        if kind in ("Lu", "Ll", "Lt", "Lo", "Nd") and c not in listed:
+            others[kind, unicodedata.name(c, "").split(" ")[0]].append(c)
+    alone = [c for chars in others.values() if len(chars) == 1 for c in chars]
+    classes += ["".join(chars) for chars in (*others.values(), alone) if len(chars) > 1]
+    return {c: (chars, i) for chars in classes for i, c in enumerate(chars)}
+
+
+_PLACE = _places()
+
+
+def _shuffled(values: list[int], sizes: list[int], tweak: str, key: bytes, sign: int = 1) -> list[int]:
+    """A keyed one-to-one map of the numbers below ``sizes``, by a Feistel network; -1 undoes it."""
     half = (len(values) + 1) // 2
     values = list(values)
-    for turn in range(_ROUNDS if len(values) > 1 else 1):
+    for turn in range(_ROUNDS if len(values) > 1 else 1)[::sign]:
         side, other = (range(half), range(half, len(values))) if turn % 2 == 0 else (range(half, len(values)), range(half))
         known = f"{tweak}|{turn}|{sizes}|{[values[i] for i in other]}".encode()
         for n, i in enumerate(side):
             if n % 8 == 0:
                 stream = hmac.digest(key, known + n.to_bytes(4), hashlib.sha256)
-            values[i] = (values[i] + int.from_bytes(stream[n % 8 * 4 :][:4])) % sizes[i]
+            values[i] = (values[i] + sign * int.from_bytes(stream[n % 8 * 4 :][:4])) % sizes[i]
     return values
 
 
+def _replaced(values: list[int], sizes: list[int], tweak: str, key: bytes) -> list[int]:
+    """A keyed one-to-one map of the numbers below ``sizes`` that leaves none as it is.
+
+    The encrypted numbers are moved on and decrypted, so what comes back is never what went in.
+    """
+    if not values:
+        return []
+    moved = _shuffled(values, sizes, tweak, key)
+    step = int.from_bytes(hmac.digest(key, f"{tweak}|step|{sizes}".encode(), hashlib.sha256)[:4])
+    moved[0] = (moved[0] + 1 + step % (sizes[0] - 1)) % sizes[0]
+    return _shuffled(moved, sizes, tweak, key, -1)
+
+
 def _same_format(text: str, tweak: str, key: bytes, keep: range = range(0)) -> str:
     """``text`` with each known character replaced by one of its class, except at ``keep``."""
-    at = [i for i, c in enumerate(text) if c.lower() in _PLACE and i not in keep]
-    classes = [_PLACE[text[i].lower()] for i in at]
-    moved = _shuffled([place for _, place in classes], [len(chars) for chars, _ in classes], tweak, key)
+    at = [i for i, c in enumerate(text) if c in _PLACE and i not in keep]
+    classes = [_PLACE[text[i]] for i in at]
+    moved = _replaced([place for _, place in classes], [len(chars) for chars, _ in classes], tweak, key)
     out = list(text)
     for i, (chars, _), place in zip(at, classes, moved, strict=True):
-        out[i] = chars[place].upper() if text[i].isupper() else chars[place]
+        out[i] = chars[place]
     return "".join(out)
 
 
@@ -73,11 +112,12 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
         return _same_format(entity.lower()[:end], kind, key) + entity.lower()[end:]
     if kind == "ip":
         parts = [int(p) for p in entity.split(".")]
-        return ".".join(map(str, _shuffled(parts, [256] * 4, kind, key)))
+        return ".".join(map(str, _replaced(parts, [256] * 4, kind, key)))
     if kind == "card":  # a valid check digit stays valid
         digits = regex.sub(r"\D", "", entity)
         new = _same_format(digits[:-1], kind, key)
-        new += str((_check_digit(new) + int(digits[-1]) - _check_digit(digits[:-1])) % 10)
+        last = int(digits[-1])
+        new += chr(ord(digits[-1]) - last + (_check_digit(new) + last - _check_digit(digits[:-1])) % 10)
         rest = iter(new)
         return "".join(next(rest) if c.isdigit() else c for c in entity)
     if kind == "phone":
@@ -101,8 +141,13 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, s
         if kind == "name":
             names.update(entity.split())
             return entity
-        found.append((kind, entity.lower(), surrogate(kind, entity, key)))
-        return found[-1][2]
+        new = surrogate(kind, entity, key)
+        if new == entity.lower():  # only signs, such as _@-.com
+            return entity
+        # Padded with zeros, an address is still the same one.
+        same = regex.sub(r"\b0+(?=\d)", "", entity) if kind == "ip" else entity.lower()
+        found.append((kind, same, new))
+        return new
 
     text = ENTITY.sub(swap, text)
     if names:
@@ -125,9 +170,8 @@ def _collide(docs: DataFrame, key: bytes) -> bool:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["kind", "entity", "surrogate"])
 
     found = docs.mapInArrow(pairs, "kind string, entity string, surrogate string")
-    long_enough = F.length("entity") > 6  # short names may meet themselves
     shared = found.groupBy("kind", "surrogate").agg(
-        F.min("entity").alias("low"), F.max("entity").alias("high"), F.max(long_enough & (F.col("entity") == F.col("surrogate"))).alias("same")
+        F.min("entity").alias("low"), F.max("entity").alias("high"), F.max(F.col("entity") == F.col("surrogate")).alias("same")
     )
     return not shared.where("low != high OR same").isEmpty()
 

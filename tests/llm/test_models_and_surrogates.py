@@ -35,6 +35,27 @@ def test_surrogates_keep_format_and_stay_distinct():
     assert len(surnames) == 1 and surnames.pop().endswith("a")
 
 
+def test_no_entity_is_its_own_surrogate():
+    # Names and numbers made up for the test.
+    names = ["Li", "Kim", "Wu", "Ng", "Öz", "İz", "Արամ", "Ⴀⴁ", *(f"{a}{b}o" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou")]
+    for key in (b"%d" % i for i in range(40)):
+        new = [surrogate("name", name, key) for name in names]
+        assert all(a != b and a[-1] == b[-1] for a, b in zip(names, new, strict=True))
+        assert len(set(new)) == len(names)
+        assert surrogate("phone", "(٠١٢) ٣٤٥-٦٧٨٩", key) != "(٠١٢) ٣٤٥-٦٧٨٩"
+
+
+def test_odd_entities_end(spark):
+    # Made up for the test.
+    texts = ["Dr. Արամյան came. Mr Li left.", "10.0.0.01 is 10.0.0.1", "(٠١٢) ٣٤٥-٦٧٨٩", "_@-.com"]
+    rows = pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"k").collect()
+    new = {r.doc_id: r.text for r in rows}
+    assert "Արամյան" not in new[0] and "Li" not in new[0]
+    first, second = new[1].split(" is ")
+    assert first == second != "10.0.0.1"
+    assert new[2] != texts[2] and new[3] == texts[3]
+
+
 def test_texts_without_entities_stay(docs, rows, empty):
     got = sorted(((r.doc_id, r.text) for r in pseudonymize(docs, b"k").collect()), key=repr)
     assert got == sorted(((r[0], r[1]) for r in rows), key=repr)
