@@ -296,11 +296,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_shingles`` is the number of distinct n-grams and ``component_id`` the smallest id
     that links reach from the row, itself included. Null, empty and blank texts have no
     n-grams and are linked with nothing. Repeated rows are reported each. An empty table gives an
-    empty result. Ids should not be null.
+    empty result. Rows without an id link like others; ``component_id`` is null only where
+    no row that they reach has an id.
     """
+    return _grouped(docs, id_col, text_col).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first.id", "id").alias("component_id")
+    )
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart by id and text, since ids may be missing or shared."""
+    return F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, key, n`` per row of ``docs``, and ``first``, the ``id`` and ``key`` of the first row of its component."""
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(
+        F.col(id_col).alias("id"), _row_key(id_col, text_col).alias("key"), F.col(text_col).cast("string").alias("text")
+    )
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -308,24 +323,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             sigs = [_signature(s) if len(s) else None for s in sets]
             sizes = [len(s) for s in sets]
             yield pa.record_batch(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sigs, pa.int64())], ["id", "n", "sig"]
+                [batch.column("id"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(sigs, pa.int64())],
+                ["id", "key", "n", "sig"],
             )
 
-    sets = stage(texts.mapInArrow(summarize, texts.select("id").schema.add("n", "long").add("sig", "long")), "shingle-sets")
+    sets = stage(texts.mapInArrow(summarize, texts.select("id", "key").schema.add("n", "long").add("sig", "long")), "shingle-sets")
     total = sets.agg(F.sum("n")).first()[0] or 0
     bits = min(16, max(8, (total // _PER_BUCKET).bit_length()))
     only_text = texts.select("text")
     shared = shared_ngrams(only_text, bits)
 
-    one_each = sets.where("sig IS NOT NULL").groupBy("sig").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    by_id = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")  # rows without an id come last
+    one_each = sets.where("sig IS NOT NULL").groupBy("sig").agg(F.min(by_id).alias("first"), F.first("n").alias("n"))
     one_each = stage(one_each, "distinct-sets")
     shared = stage(shared.join(one_each.select("sig", "n"), "sig"), "shared-ngrams")
 
     def similar(pairs: DataFrame) -> DataFrame:
         compared = pairs.select(F.col("a").alias("sig")).union(pairs.select("b")).distinct()
-        ids = stage(one_each.join(compared, "sig").select("id").distinct(), "compared-documents")
-        chosen = join_small(texts, ids, "id", "left_semi", _SENT_IDS).select("text")
-        return stage(linked(pairs, stage(_segments(chosen), "fragments")), "similar-pairs")
+        keys = stage(one_each.join(compared, "sig").select("first.key").distinct(), "compared-documents")
+        chosen = join_small(texts, keys, "key", "left_semi", _SENT_IDS).select("text")
+        fragments = _segments(chosen).dropDuplicates(["sig", "fragment"])  # equal rows share a key
+        return stage(linked(pairs, stage(fragments, "fragments")), "similar-pairs")
 
     links = labels = None
     lists = shared.withColumn("component", F.col("sig"))
@@ -347,19 +365,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if labels is None:
         labels = one_each.select("sig", F.col("sig").alias("component"))
     members = one_each.join(labels, "sig", "left").select(
-        "sig", "id", F.coalesce("component", "sig").alias("component")
-    )
-    least = members.groupBy("component").agg(F.min("id").alias("component_id"))
-    by_set = members.join(least, "component").select("sig", "component_id")
-    return sets.join(by_set, "sig", "left").select(
-        F.col("id").alias(id_col),
-        F.col("n").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"),
+        "sig", "first", F.coalesce("component", "sig").alias("component")
     )
+    least = members.groupBy("component").agg(F.min("first").alias("first"))
+    by_set = members.select("sig", "component").join(least, "component").select("sig", "first")
+    return sets.join(by_set, "sig", "left").select("id", "key", "n", "first")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
-    return join_small(docs, stage(dropped, "near-duplicates"), F.col(id_col) == F.col("_dropped"), "left_anti", _SENT_IDS)
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    A document is its id and text: others with the same id are judged by their own text, and rows
+    that repeat both stay together.
+    """
+    groups = _grouped(docs, id_col, text_col)
+    dropped = stage(groups.where("key != first.key").select(F.col("key").alias("_dropped")), "near-duplicates")
+    return join_small(docs, dropped, _row_key(id_col, text_col) == F.col("_dropped"), "left_anti", _SENT_IDS)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+from llm_rows import prose
 from pyspark.sql import functions as F
 
 from parcelkit.llm.exact_dedup import drop_duplicates, duplicate_groups
@@ -61,6 +62,21 @@ def test_one_document_of_each_near_group_is_left(docs, rows):
     assert left == {label for _, _, label in components(rows)}
 
 
+def test_near_duplicates_without_ids_or_with_shared_ids(spark):
+    def changed(seed, places):
+        return " ".join("changed" if i in places else w for i, w in enumerate(prose(seed, 100).split()))
+
+    # The first and third text are similar only to the second.
+    chain = [(1, changed(500, ())), (None, changed(500, (20, 40))), (3, changed(500, (20, 40, 60, 80)))]
+    no_ids = [(None, changed(501, ())), (None, changed(501, (50,)))]
+    shared_id = [(2, changed(502, ())), (7, changed(502, (50,))), (7, changed(503, ()))]
+    docs = spark.createDataFrame([*chain, *no_ids, *shared_id], "doc_id long, text string")
+    found = Counter((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert found == Counter([(1, 1), (None, 1), (3, 1), (None, None), (None, None), (2, 2), (7, 2), (7, 7)])
+    left = [(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=repr) == sorted([chain[0], next(r for r in left if r[0] is None), shared_id[0], shared_id[2]], key=repr)
+
+
 def test_repeated_passages(docs, rows, empty):
     texts = [(r[1] or "").encode() for r in rows]
     seen = Counter(t[i : i + LENGTH] for t in texts for i in range(len(t) - LENGTH + 1))
