@@ -5,7 +5,9 @@ words said twice in a row). A mergeable quantile sketch of every measure is buil
 A document is rejected when a measure lies far outside the middle half of its
 own group, so a source with a style of its own is judged by that style. Groups
 with few documents borrow the merged sketch of their language, then of the
-whole corpus.
+whole corpus. A source full of junk would take junk for its style, so each document
+must also lie within a multiple of the range that is common among the sources of its
+language, where every source has the same say.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ MEASURES = {
     "echoes_per_word": ("n_echo_words / n_words", 0.1),
 }
 SPREADS = 6.0  # distance from the middle half that rejects, in widths of that half
+WIDEN = 3.0  # how many times the common distance a source's own style may reach
 MIN_GROUP = 200  # documents that a group needs for thresholds of its own
 SKETCH_K = 400  # sketch size: ranks are off by about 0.7% at most
 
@@ -114,6 +117,7 @@ def _measures() -> list[Column]:
 def thresholds(measured: DataFrame, lang_col: str, source_col: str, min_group: int) -> DataFrame:
     """Per language and source: the middle half of each measure and the distance that rejects.
 
+    Once for the group itself, and once (``_common``) for the typical source of the language.
     Sketches are built where the rows are read and merged; only documents that pass
     the base rules take part.
     """
@@ -134,7 +138,21 @@ def thresholds(measured: DataFrame, lang_col: str, source_col: str, min_group: i
             *(F.kll_merge_agg_double(m, F.lit(SKETCH_K)).alias(f"{prefix}{m}") for m in MEASURES),
         )
 
+    def typical(keys: list[str], prefix: str) -> DataFrame:
+        """The middle source's quartiles; sources with few documents count for less."""
+        weight = F.least("n", F.lit(max(1, min_group // 10)))
+        middle = F.lit(0.49)  # of two sources the lower one, not a mean that junk would raise
+        return sketches.groupBy(*[F.col(k).alias(f"{prefix}{k}") for k in keys]).agg(
+            *(
+                F.percentile(F.kll_sketch_get_quantile_double(m, F.lit(q)), middle, weight).alias(f"{prefix}{end}_{m}")
+                for m in MEASURES
+                for end, q in (("low", 0.25), ("high", 0.75))
+            ),
+        )
+
     by_lang, overall = merged(["_lang"], "lang_"), merged([], "all_")
+    by_lang = by_lang.join(typical(["_lang"], "mid_"), F.col("lang__lang").eqNullSafe(F.col("mid__lang")))
+    overall = overall.join(F.broadcast(typical([], "any_")))
     joined = sketches.join(by_lang, F.col("_lang").eqNullSafe(F.col("lang__lang"))).join(
         F.broadcast(overall)  # one row
     )
@@ -146,8 +164,15 @@ def thresholds(measured: DataFrame, lang_col: str, source_col: str, min_group: i
             .otherwise(F.col(f"all_{name}"))
         )
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(SPREADS * (high - low), F.lit(least))
-        return [low.alias(f"_low_{name}"), high.alias(f"_high_{name}"), reach.alias(f"_reach_{name}")]
+        common = [
+            F.when(F.col("lang_n") >= min_group, F.col(f"mid_{end}_{name}")).otherwise(F.col(f"any_{end}_{name}"))
+            for end in ("low", "high")
+        ]
+        return [
+            column.alias(f"{prefix}_{part}_{name}")
+            for prefix, times, (a, b) in (("", 1.0, (low, high)), ("_common", WIDEN, common))
+            for part, column in (("low", a), ("high", b), ("reach", times * F.greatest(SPREADS * (b - a), F.lit(least))))
+        ]
 
     fences = [c for name, (_, least) in MEASURES.items() for c in fence(name, least)]
     return joined.select("_lang", "_source", *fences)
@@ -178,9 +203,10 @@ def judge(
     short_text = 1 + MIN_WORDS / F.col("_rules.n_words")  # means of few words vary more
     inside = F.lit(True)
     for name, value in zip(MEASURES, _measures(), strict=True):
-        reach = F.col(f"_reach_{name}") * short_text
-        near = value.between(F.col(f"_low_{name}") - reach, F.col(f"_high_{name}") + reach)
-        inside &= F.coalesce(near, F.lit(True))
+        for prefix in ("", "_common"):
+            reach = F.col(f"{prefix}_reach_{name}") * short_text
+            near = value.between(F.col(f"{prefix}_low_{name}") - reach, F.col(f"{prefix}_high_{name}") + reach)
+            inside &= F.coalesce(near, F.lit(True))
     kept = F.when(F.col("_rules.base_failed"), False).otherwise(inside)
     return joined.withColumn("_kept", kept).select(*measured.columns, "_kept")
 
