@@ -1,11 +1,18 @@
-"""Comparison helpers for tests."""
+"""Where test tables lie, and comparison helpers."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
+
+def data(name: str) -> str:
+    return os.path.join(DATA_DIR, name)
+
 
 def norm(v):
     if v is None:

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from conftest import data
+from helpers import data
 from pages import panel, table
 
 from parcelkit import schemas

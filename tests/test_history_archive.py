@@ -1,4 +1,4 @@
-from conftest import data
+from helpers import data
 from helpers import rows_of
 
 from parcelkit.operators.archive import type_archive, upsert_archive

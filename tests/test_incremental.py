@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data
+from helpers import data
 from helpers import rows_of
 from pyspark.sql import functions as F
 

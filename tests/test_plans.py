@@ -1,7 +1,8 @@
 """Plan shapes: one Python stage per pipeline, pushdown to the scans, no full-data single partition."""
 
-from conftest import data
+from helpers import data
 
+from parcelkit.operators.worklist import select_townships
 from parcelkit.plans.tax_run import tax_outcomes
 from parcelkit.sources.tables import read_listing, read_pages
 
@@ -21,7 +22,13 @@ def test_job_parses_pages_once_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(http_status), IsNotNull(html), EqualTo(http_status,200)]" in text or (
         "EqualTo(http_status,200)" in text and "IsNotNull(html)" in text
     )
-    assert "IsNotNull(township_code)" in text
+
+
+def test_township_filter_reaches_the_listing_scan(spark):
+    # The worklist's rows are written to be numbered, so the filter shows in the plan of what is written.
+    text = plan_text(select_townships(read_listing(spark, FOLDER)), "formatted")
+    pushed = next(line for line in text.splitlines() if line.startswith("PushedFilters"))
+    assert "IsNotNull(township_code)" in pushed
 
 
 def test_single_partition_exchanges_only_over_small_aggregates(spark):

@@ -1,4 +1,4 @@
-from conftest import data
+from helpers import data
 from helpers import rows_of
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st

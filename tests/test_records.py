@@ -128,7 +128,7 @@ def test_rerun_into_same_folder_supersedes_without_deleting(spark):
     import os
     import tempfile
 
-    from conftest import data
+    from helpers import data
 
     from parcelkit.plans.tax_run import run_tax_job
     from parcelkit.sources.tables import read_listing, read_pages

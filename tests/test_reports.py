@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
-from conftest import data
+from helpers import data
 from helpers import rows_of
 from pyspark.sql import functions as F
 

@@ -4,7 +4,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import data
+from helpers import data
 from helpers import assert_same
 
 from parcelkit.plans import queries
