@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from parcelkit.llm import exact_dedup, mixing, ngram_join, packing, pii, quality_classifier, quality_rules, repeated_text, secret_scan, toxicity
+from parcelkit.llm import conversation_repair, exact_dedup, mixing, ngram_join, packing, pii, quality_classifier, quality_rules, repeated_text, secret_scan, toxicity
 from parcelkit.llm.linear_model import fold_of, labelled_sample
 from parcelkit.session import tune
 
@@ -100,3 +105,36 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without passages that occur more than once."""
     found = repeated_text.remove_repeats(read_documents(spark, folder))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that repair it, and a digest of the repaired text.
+
+    The text is ``role:text`` of each turn, joined by line feeds. It is read turn by turn.
+    """
+    repaired = conversation_repair.repair(turns)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, open_ = [], None
+        for batch in batches:
+            conv_ids, places, roles, texts, reports = (c.to_pylist() for c in batch.columns)
+            for conv_id, place, role, text, report in zip(conv_ids, places, roles, texts, reports, strict=True):
+                if place == 0:
+                    if open_:
+                        done.append((*open_[:2], open_[2].hexdigest()))
+                    open_ = conv_id, report, hashlib.sha256()
+                else:
+                    open_[2].update(f"{chr(10) * (place > 1)}{role}:{text}".encode())
+            if done:
+                yield batch_of(done)
+                done = []
+        if open_:
+            yield batch_of([(*open_[:2], open_[2].hexdigest())])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True)
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["conv_id", "report", "repaired_sha256"])
+
+    schema = repaired.select("conv_id", "report").schema.add("repaired_sha256", "string")
+    types = to_arrow_schema(schema).types
+    return repaired.mapInArrow(digest, schema).select("conv_id", "report.*", "repaired_sha256")
