@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from parcelkit.llm import conversation_repair, exact_dedup, mixing, ngram_join, packing, pii, quality_classifier, quality_rules, repeated_text, secret_scan, toxicity
+from parcelkit.llm import conversation_repair, exact_dedup, mixing, ngram_join, packing, pii, quality_classifier, quality_rules, ranked_search, repeated_text, secret_scan, toxicity
 from parcelkit.llm.linear_model import fold_of, labelled_sample
 from parcelkit.session import tune
 
@@ -72,6 +72,12 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, as candidates for contamination."""
+    docs = read_documents(spark, folder)
+    return ranked_search.best_texts(spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), docs)
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
