@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from parcelkit.llm import conversation_repair, exact_dedup, mixing, ngram_join, packing, pii, quality_classifier, quality_rules, ranked_search, repeated_text, secret_scan, toxicity
+from parcelkit.llm import conversation_repair, exact_dedup, mixing, ngram_join, packing, pii, quality_classifier, quality_rules, ranked_search, repeated_text, secret_scan, simhash_groups, toxicity
 from parcelkit.llm.linear_model import fold_of, labelled_sample
 from parcelkit.session import tune
 
@@ -98,6 +98,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.near_duplicates(read_documents(spark, folder))
 
 
+def close_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its SimHash fingerprint and the smallest id reachable over close ones."""
+    return simhash_groups.simhash_groups(read_documents(spark, folder))
+
+
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its personal data replaced by surrogates.
 
