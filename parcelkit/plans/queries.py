@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from parcelkit import schemas
 from parcelkit.operators import archive as arch
-from parcelkit.operators import history, pages as pg, reports
+from parcelkit.operators import history, pages as pg, reports, study
 from parcelkit.operators.html_tables import extract_panels, extract_table_cells, parse_pages, resolve_panels
+from parcelkit.operators.owners import owner_groups as grouped_owners
 from parcelkit.operators.profile import infer_column_types, profile
 from parcelkit.operators.records import PARCEL_SPEC, typed_fields
 from parcelkit.operators.sampling import head, random_sample, stride_sample
@@ -27,7 +28,7 @@ from parcelkit.operators.worklist import worklist as build_work
 from parcelkit.plans.tax_run import TaxRun, open_run, refresh_tax_job, run_tax_job
 from parcelkit.session import new_work_dir, stage, tune
 from parcelkit.sources import csv_io
-from parcelkit.sources.tables import files_of, read_archive, read_listing, read_pages, read_townships
+from parcelkit.sources.tables import files_of, read_archive, read_by_year, read_listing, read_pages, read_townships, write_by_year
 
 WORK_COLUMNS = ["row_idx", "line_no", "parcel", "year", "url"]
 RAW_FIELDS = [r.name for r in PARCEL_SPEC]
@@ -426,6 +427,37 @@ def township_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return reports.township_name_mismatches(records, read_townships(spark, folder))
 
 
+# --- several years ----------------------------------------------------------
+
+
+def owner_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Owners linked by shared mailing addresses, with what each group holds."""
+    return grouped_owners(arch.one_record_per_key(refreshed_run(spark, folder).records))
+
+
+def multi_year_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per parcel and tax year, from the refreshed run and the archive; written once, by year."""
+
+    def make() -> str:
+        out = new_work_dir(spark, "multi-year-records")
+        archived = arch.type_archive(restore_archive_ids(spark, folder))
+        write_by_year(study.multi_year_records(refreshed_run(spark, folder).records, archived), out)
+        return out
+
+    tables = ["parcel_listing", "parcel_pages", "followup_pages", "record_archive"]
+    return read_by_year(spark, _made_once(spark, folder, "multi-year-records", tables, make), schemas.STUDY)
+
+
+def land_use_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many parcels and acres kept or changed their property class, per township and year."""
+    return study.land_use_changes(multi_year_records(spark, folder), read_townships(spark, folder))
+
+
+def unpaid_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels whose tax stays unpaid year after year."""
+    return study.unpaid_streaks(multi_year_records(spark, folder))
+
+
 # --- slice-wise run ---------------------------------------------------------
 
 

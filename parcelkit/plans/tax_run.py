@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from parcelkit.operators.joins import join_small
 from parcelkit.operators.pages import is_usable, latest_page_fields, page_fields
-from parcelkit.operators.records import PARCEL_SPEC, FieldRule, route_outcomes, validate_records
+from parcelkit.operators.records import PARCEL_SPEC, FieldRule, route_outcomes, type_records, validate_records
 from parcelkit.operators.worklist import DEFAULT_BASE_URL, JOB_TOWNSHIPS, worklist
 from parcelkit.plans import commits
 from parcelkit.session import new_work_dir, stage
+from parcelkit.sources.tables import read_by_year, write_by_year
 
 
 def tax_outcomes(
@@ -87,20 +88,22 @@ def run_tax_job(
     fields = spark.read.parquet(path("fetch_fields"))
     staged = write_outcomes(tax_outcomes(listing, pages, spec, fields=fields), path("outcomes"))
     records, rejects = route_outcomes(staged, spec)
-    records.write.parquet(path("records"))
+    write_by_year(records, path("records"))
     rejects.write.parquet(path("rejects"))
     commits.commit(spark, out, "run", attempt)
-    return open_run(spark, out)
+    return open_run(spark, out, spec)
 
 
-def open_run(spark: SparkSession, out: str) -> TaxRun:
-    """The tables of the latest committed run under ``out``."""
+def open_run(spark: SparkSession, out: str, spec: list[FieldRule] = PARCEL_SPEC) -> TaxRun:
+    """The tables of the latest committed run under ``out``; a filter on the records' year reads only that year."""
     attempt = commits.committed(spark, out, prefix="run", latest=True)["run"]
     read = spark.read.parquet
+    outcomes = read(f"{out}/outcomes/attempt={attempt}")
+    keep = tuple(c for c in ("page_round",) if c in outcomes.columns)
     return TaxRun(
         out,
-        read(f"{out}/outcomes/attempt={attempt}"),
-        read(f"{out}/records/attempt={attempt}"),
+        outcomes,
+        read_by_year(spark, f"{out}/records/attempt={attempt}", type_records(outcomes, spec, keep).schema),
         read(f"{out}/rejects/attempt={attempt}"),
         read(f"{out}/fetch_fields/attempt={attempt}"),
     )
@@ -139,7 +142,7 @@ def refresh_tax_job(
     latest = latest_page_fields(fields, ("fetched_at", "page_round", "page_id"))
     outcomes = written(validate_records(worklist(listing).join(latest, "url", "left")), "outcomes")
     records, rejects = route_outcomes(outcomes, spec, keep=("page_round",))
-    written(records, "records")
+    write_by_year(records, f"{out}/records/attempt={attempt}")
     written(rejects, "rejects")
     commits.commit(spark, out, "run", attempt)
-    return open_run(spark, out)
+    return open_run(spark, out, spec)

@@ -89,6 +89,11 @@ RECORD_TYPES = {
 
 RECORD = StructType([StructField(c, RECORD_TYPES[c]) for c in RECORD_COLUMNS])
 
+# One record per parcel and tax year, where it comes from, and the fields on which archived rows differ.
+STUDY = StructType(
+    [*RECORD.fields, StructField("source", StringType()), StructField("conflicts", ArrayType(StringType()))]
+)
+
 # The record archive stores every column as text.
 ARCHIVE = StructType([StructField(c, StringType()) for c in RECORD_COLUMNS])
 

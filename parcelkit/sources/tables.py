@@ -9,6 +9,7 @@ inferred differently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from parcelkit import schemas
 
@@ -46,3 +47,13 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def read_townships(spark: SparkSession, folder: str) -> DataFrame:
     """The township code list (small, fixed size)."""
     return spark.read.schema(schemas.TOWNSHIPS).parquet(_path(folder, "townships"))
+
+
+def write_by_year(records: DataFrame, path: str) -> None:
+    """Write records with a folder per tax year; each task adds a file to the years that it holds."""
+    records.write.partitionBy("year").parquet(path)
+
+
+def read_by_year(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Records written by :func:`write_by_year`. A filter on ``year`` opens only those years' files."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
