@@ -8,44 +8,28 @@ NULL elsewhere.
 
 Scale notes:
 
-* text statistics come from one ``groupBy(column, value).count()`` over the
-  unpivoted columns, which combines map-side, so one value holding a third of
-  all rows is pre-aggregated before the shuffle;
-* exact quartiles never gather a group's values in one task: values are
-  counted per distinct value (map-side), the distinct values are
-  range-partitioned and ranked, each partition's rank offset comes from a tiny
-  per-partition table, and only the values covering the needed ranks are kept;
-* :func:`profile` with ``approx=True`` uses ``percentile_approx`` instead.
+* everything comes from one count of the distinct values of all columns (see
+  ``value_counts``), so the rows are read once and a value that holds a third
+  of them is combined before the shuffle;
+* :func:`profile` with ``approx=True`` uses ``percentile_approx`` for the
+  quartiles, which keeps no distinct numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ByteType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    ShortType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from parcelkit import schemas
+from parcelkit.operators.value_counts import count_values, is_numeric, profile_counts
 from parcelkit.session import stage
 
-NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def is_numeric(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, NUMERIC_TYPES)
-
-
 def _positions(df: DataFrame, columns: list[str]) -> DataFrame:
     spark = df.sparkSession
     schema = StructType([StructField("pos", IntegerType()), StructField("column_name", StringType())])
@@ -100,68 +84,6 @@ def moment_statistics(df: DataFrame, columns: list[tuple[int, str]]) -> DataFram
     return wide.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def exact_quantiles(
-    long: DataFrame,
-    probs: tuple[float, ...] = QUARTILES,
-    group_col: str = "pos",
-    value_col: str = "v",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Exact quantiles by linear interpolation at rank ``(n - 1) * q``, per group.
-
-    Values are first counted per ``(group, value)`` (combined map-side, so a
-    value repeated in a third of all rows is one row), the distinct values are
-    range-partitioned and ranked, and only the values covering the needed ranks
-    are kept. Meant for few groups (such as the columns of a profile): the
-    per-partition rank table has at most ``groups + partitions`` rows and is
-    broadcast. Returns ``group_col`` and ``q0, q1, ...`` as doubles.
-    """
-    n_parts = num_partitions or int(long.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    vals = long.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v")).where(
-        F.col("v").isNotNull()
-    )
-    counts = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_n"))
-    ranged = stage(
-        counts.repartitionByRange(n_parts, "g", "v").withColumn("_part", F.spark_partition_id()), "value-counts"
-    )
-    upto = Window.partitionBy("g", "_part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_cum", F.sum("_n").over(upto))
-    per_part = ranged.groupBy("g", "_part").agg(F.sum("_n").alias("_pn"))
-    before = Window.partitionBy("g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "g",
-        "_part",
-        F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_off"),
-        F.sum("_pn").over(Window.partitionBy("g")).alias("_total"),
-    )
-    ranked = (
-        ranged.join(F.broadcast(offsets), ["g", "_part"])
-        .withColumn("_end", F.col("_off") + F.col("_cum") - 1)
-        .withColumn("_start", F.col("_end") - F.col("_n") + 1)
-    )
-
-    def covers(rank):
-        return (F.col("_start") <= rank) & (rank <= F.col("_end"))
-
-    wanted = F.lit(False)
-    positions = []
-    for q in probs:
-        pos = (F.col("_total") - 1).cast("double") * F.lit(q)
-        positions.append(pos)
-        wanted = wanted | covers(F.floor(pos)) | covers(F.ceil(pos))
-    picked = ranked.where(wanted).select(
-        "g", "v", "_start", "_end", *[p.alias(f"_pos{k}") for k, p in enumerate(positions)]
-    )
-    aggs = []
-    for k in range(len(probs)):
-        pos = F.col(f"_pos{k}")
-        lo_v = F.max(F.when(covers(F.floor(pos)), F.col("v")))
-        hi_v = F.max(F.when(covers(F.ceil(pos)), F.col("v")))
-        frac = F.first(pos - F.floor(pos))
-        aggs.append((lo_v + (hi_v - lo_v) * frac).alias(f"q{k}"))
-    return picked.groupBy("g").agg(*aggs).withColumnRenamed("g", group_col)
-
-
 def approx_quantiles(
     long: DataFrame, probs: tuple[float, ...] = QUARTILES, accuracy: int = 10000
 ) -> DataFrame:
@@ -172,47 +94,36 @@ def approx_quantiles(
     )
 
 
-def profile(df: DataFrame, columns: list[str] | None = None, approx: bool = False) -> DataFrame:
-    """Profile ``columns`` (default: all) of ``df``; see the module docstring."""
-    cols = list(columns or df.columns)
-    numeric = [(i, c) for i, c in enumerate(cols) if is_numeric(df, c)]
-    text = [(i, c) for i, c in enumerate(cols) if not is_numeric(df, c)]
-    base = _positions(df, cols)
-    stat_cols = ["count", "n_unique", "top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max"]
+def _approx_statistics(df: DataFrame, columns: list[str]) -> DataFrame:
+    numeric = [(i, c) for i, c in enumerate(columns) if is_numeric(df, c)]
+    text = [(i, c) for i, c in enumerate(columns) if not is_numeric(df, c)]
     parts = []
     if text:
         parts.append(text_statistics(df, text))
     if numeric:
-        moments = moment_statistics(df, numeric)
-        long = _long(df, numeric, "double")
-        quart = approx_quantiles(long) if approx else exact_quantiles(long)
-        parts.append(
-            moments.join(quart, "pos", "left").select(
-                "pos",
-                "count",
-                "mean",
-                "std",
-                "min",
-                F.col("q0").alias("p25"),
-                F.col("q1").alias("p50"),
-                F.col("q2").alias("p75"),
-                "max",
-            )
-        )
-    stats = parts[0]
-    for p in parts[1:]:
-        stats = stats.unionByName(p, allowMissingColumns=True)
-    out = base.join(stats, "pos", "left")
-    count = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
-    has = count > 0
+        quartiles = approx_quantiles(_long(df, numeric, "double"))
+        parts.append(moment_statistics(df, numeric).join(quartiles, "pos", "left").withColumnsRenamed({"q0": "p25", "q1": "p50", "q2": "p75"}))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def as_profile(columns: DataFrame, statistics: DataFrame, keys: tuple[str, ...] = ("pos",)) -> DataFrame:
+    """``columns`` (``keys`` and ``column_name``) with their ``statistics``, in order; without values only a count of 0."""
+    out = columns.join(statistics, list(keys), "left")
+    count = F.coalesce("count", F.lit(0)).cast("bigint")
     typed = []
-    for name in stat_cols[1:]:
-        field = {f.name: f.dataType for f in schemas.PROFILE.fields}[name]
-        src = F.col(name) if name in out.columns else F.lit(None)
-        typed.append(F.when(has, src).cast(field).alias(name))
+    for field in schemas.PROFILE.fields[2:]:
+        value = F.col(field.name) if field.name in out.columns else F.lit(None)
+        typed.append(F.when(count > 0, value).cast(field.dataType).alias(field.name))
     # One row per column: sorting in a single partition needs no range sampling.
-    result = out.select("pos", "column_name", count.alias("count"), *typed)
-    return result.repartition(1).sortWithinPartitions("pos").drop("pos")
+    result = out.select(*keys, "column_name", count.alias("count"), *typed)
+    return result.repartition(1).sortWithinPartitions(*keys)
+
+
+def profile(df: DataFrame, columns: list[str] | None = None, approx: bool = False) -> DataFrame:
+    """Profile ``columns`` (default: all) of ``df``; see the module docstring."""
+    cols = list(columns or df.columns)
+    statistics = _approx_statistics(df, cols) if approx else profile_counts(stage(count_values(df, cols), "value-counts"))
+    return as_profile(_positions(df, cols), statistics).drop("pos")
 
 
 def infer_column_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from parcelkit.operators.slices import assign_batches, batch_progress as slice_p
 from parcelkit.operators.table_rows import TAX_HISTORY, TAX_HISTORY_TITLE, latest_table_rows
 from parcelkit.operators.worklist import listing_keys as keys_of_listing
 from parcelkit.operators.worklist import worklist as build_work
+from parcelkit.plans.sliced_run import run_with_profiles
 from parcelkit.plans.tax_run import TaxRun, open_run, refresh_tax_job, run_tax_job
 from parcelkit.session import new_work_dir, stage, tune
 from parcelkit.sources import csv_io
@@ -463,26 +464,9 @@ def unpaid_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def slice_cumulative_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Run the job in ten slices; after each slice, profile the records and rejects accumulated so far."""
-    from parcelkit.plans.sliced_run import read_committed, run_in_slices
-
     tune(spark)
     out = new_work_dir(spark, "sliced-run")
-    rec_cols = [c for c in ["row_idx"] + schemas.RECORD_COLUMNS]
-
-    def profile_after(s: int) -> None:
-        records = read_committed(spark, out, "records", upto=s)
-        rejects = read_committed(spark, out, "rejects", upto=s)
-        sides = [
-            ("records", profile(records.select(*rec_cols).drop("row_idx"))),
-            ("rejects", profile(rejects.select("parcel", "year", "error"))),
-        ]
-        for side, prof in sides:
-            prof.write.mode("append").parquet(f"{out}/profiles/slice={s}/side={side}")
-
-    run_in_slices(spark, read_listing(spark, folder), read_pages(spark, folder), out, on_slice=profile_after)
-    profiles = spark.read.parquet(f"{out}/profiles")
-    stat_cols = [f.name for f in schemas.PROFILE.fields]
-    return profiles.select(F.col("slice").cast("int").alias("slice"), "side", *stat_cols)
+    return run_with_profiles(spark, read_listing(spark, folder), read_pages(spark, folder), out)
 
 
 def tax_computation_check(spark: SparkSession, folder: str) -> DataFrame:

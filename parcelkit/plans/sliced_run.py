@@ -19,13 +19,18 @@ every worklist row ends with exactly one outcome.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelkit import schemas
 from parcelkit.operators.pages import latest_page_fields, page_fields
+from parcelkit.operators.profile import as_profile
 from parcelkit.operators.records import PARCEL_SPEC, FieldRule, route_outcomes, validate_records
 from parcelkit.operators.slices import assign_batches
+from parcelkit.operators.value_counts import count_values, merge_counts, profile_counts
 from parcelkit.operators.worklist import worklist
 from parcelkit.plans import commits
 
@@ -104,6 +109,65 @@ def run_in_slices(
     return read_committed(spark, out, "records"), read_committed(spark, out, "rejects")
 
 
+PROFILES_AT_ONCE = 4
+PROFILED = {"records": schemas.RECORD_COLUMNS, "rejects": schemas.REJECT_COLUMNS}
+
+
+def count_slice(spark: SparkSession, out: str, s: int) -> None:
+    """Add slice ``s`` to the value counts kept after the slice before it; only its own rows are read."""
+    done = committed(spark, out)
+    if f"counts-{s}" in done:
+        return
+    attempt = new_attempt()
+    counts = []
+    for side, columns in PROFILED.items():
+        rows = spark.read.parquet(slice_attempt_path(out, side, s, done[f"slice-{s}"]))
+        counts.append(count_values(rows, columns).withColumn("side", F.lit(side)))
+    if s > 1:
+        counts.append(spark.read.parquet(slice_attempt_path(out, "counts", s - 1, done[f"counts-{s - 1}"])))
+    merge_counts(*counts).write.parquet(slice_attempt_path(out, "counts", s, attempt))
+    commit(spark, out, f"counts-{s}", attempt)
+
+
+def profile_slices(spark: SparkSession, out: str, s: int) -> None:
+    """Write the profile of the records and rejects of slices 1 to ``s`` from their value counts."""
+    done = committed(spark, out)
+    if f"profile-{s}" in done:
+        return
+    attempt = new_attempt()
+    names = [(side, i, c) for side, columns in PROFILED.items() for i, c in enumerate(columns)]
+    keys = ("side", "pos")
+    statistics = profile_counts(spark.read.parquet(slice_attempt_path(out, "counts", s, done[f"counts-{s}"])), keys)
+    columns_ = spark.createDataFrame(names, "side string, pos int, column_name string")
+    as_profile(columns_, statistics, keys).write.parquet(slice_attempt_path(out, "profiles", s, attempt))
+    commit(spark, out, f"profile-{s}", attempt)
+
+
+def run_with_profiles(spark: SparkSession, listing: DataFrame, pages: DataFrame, out: str) -> DataFrame:
+    """Run (or resume) the job in slices and profile all rows so far after each; the next slice doesn't wait for it."""
+    with ThreadPoolExecutor(PROFILES_AT_ONCE) as pool:
+        started = []
+
+        def after(s: int) -> None:
+            count_slice(spark, out, s)
+            started.append(pool.submit(profile_slices, spark, out, s))
+
+        run_in_slices(spark, listing, pages, out, on_slice=after)
+        for profile in started:
+            profile.result()
+    return read_profiles(spark, out)
+
+
+def read_profiles(spark: SparkSession, out: str) -> DataFrame:
+    """``slice, side`` and the profile columns, for every slice that has been profiled."""
+    done = {name: attempt for name, attempt in committed(spark, out).items() if name.startswith("profile-")}
+    found = [
+        spark.read.parquet(slice_attempt_path(out, "profiles", int(name.split("-")[1]), attempt)).withColumn("slice", F.lit(int(name.split("-")[1])))
+        for name, attempt in done.items()
+    ]
+    return reduce(DataFrame.unionByName, found).select("slice", "side", *schemas.PROFILE.names)
+
+
 def resume_tax_run(
     spark: SparkSession, listing: DataFrame, pages: DataFrame, out: str, spec: list[FieldRule] = PARCEL_SPEC
 ) -> tuple[DataFrame, DataFrame]:

@@ -3,10 +3,11 @@
 import os
 import tempfile
 
-from helpers import data
-from helpers import rows_of
+from helpers import data, norm, rows_of
 from pyspark.sql import functions as F
 
+from parcelkit import schemas
+from parcelkit.operators.profile import profile
 from parcelkit.operators.worklist import worklist
 from parcelkit.plans import queries as q
 from parcelkit.plans.sliced_run import committed, new_attempt, run_in_slices, slice_attempt_path
@@ -99,3 +100,19 @@ def test_resumed_slice_run_equals_batch(spark):
     assert same(batch.records, records) and same(batch.rejects, rejects)
     records2, _ = run_in_slices(spark, listing, pages, out)
     assert records2.count() == records.count()
+
+
+def test_profiles_after_each_slice_are_those_of_all_rows_so_far(spark):
+    folder = data("odd")
+    found = q.slice_cumulative_profiles(spark, folder)
+    slices = q.worklist_slices(spark, folder)
+    run = q.tax_run(spark, folder)
+    got = {}
+    for row in found.collect():
+        got.setdefault((row.slice, row.side), []).append(norm(tuple(row)[2:]))
+    assert len(got) == 20
+    for side, rows, columns in (("records", run.records, schemas.RECORD_COLUMNS), ("rejects", run.rejects, schemas.REJECT_COLUMNS)):
+        for s in (1, 6, 10):
+            so_far = rows.join(slices.where(f"slice <= {s}"), "row_idx")
+            want = [norm(tuple(r)) for r in profile(so_far, columns).collect()]
+            assert sorted(got[s, side], key=repr) == sorted(want, key=repr)

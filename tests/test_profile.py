@@ -1,7 +1,11 @@
+import random
+
 import pandas as pd
 import pytest
 
 from parcelkit.operators.profile import infer_column_types, profile
+from parcelkit.operators.value_counts import count_values, merge_counts, profile_counts
+from parcelkit.session import stage
 
 
 def test_numeric_profile_matches_pandas(spark):
@@ -30,8 +34,6 @@ def test_empty_and_single_value_columns(spark):
 
 
 def test_profile_order_follows_columns_and_quartiles_match_pandas_on_many_partitions(spark):
-    import random
-
     rnd = random.Random(7)
     vals = [rnd.choice([rnd.randint(0, 50), 7, 7, 7]) for _ in range(5000)]
     df = spark.createDataFrame([(str(v % 13), v, v / 3) for v in vals], "t string, i long, d double").repartition(13)
@@ -66,3 +68,18 @@ def test_infer_column_types(spark):
         "d": ("floating", 2),
         "e": ("floating", 1),
     }
+
+
+def test_merged_counts_profile_like_all_rows(spark):
+    rnd = random.Random(9)
+    values = [rnd.choice([0.0, -0.0, rnd.gauss(0, 1e-9), rnd.gauss(1e9, 1), -rnd.expovariate(1e-3), 7.0]) for _ in range(3000)]
+    rows = [(rnd.choice("abc"), v, None if i % 3 else i) for i, v in enumerate(values)]
+    parts = [spark.createDataFrame(rows[i::3], "t string, x double, i int") for i in range(3)]
+    merged = stage(merge_counts(*(count_values(p, ["t", "x", "i"]) for p in parts)), "counts")
+    found = {r.pos: r for r in profile_counts(merged).collect()}
+    for pos, series in ((1, pd.Series(values)), (2, pd.Series([r[2] for r in rows if r[2] is not None]))):
+        want = series.describe()
+        got = [found[pos][c] for c in ("count", "mean", "std", "min", "p25", "p50", "p75", "max")]
+        assert got == pytest.approx(want.tolist(), rel=1e-12)
+    letters = pd.Series([r[0] for r in rows]).value_counts()
+    assert (found[0].n_unique, found[0].freq, found[0].top) == (3, letters.max(), letters.idxmax())
