@@ -8,20 +8,22 @@ the range of n-gram hashes is cut into fragments. Overlaps are counted fragment
 fragment and summed per pair.
 
 Only components are needed, so documents that are already connected are not compared
-again. Each round links the documents that share an n-gram to one of them; a last
+again. Each round links the documents that share an n-gram to two of them; a last
 round compares every remaining pair that lies in different components. No link
 between components can be missed, and large groups of near copies take a number
 of comparisons in proportion to their size. The last round drops a pair unmet if too few
-n-grams follow the first shared one, in either set, for the two to be similar.
+n-grams follow the first shared one, in either set, for the two to be similar, or if small
+maps of the two sets show that they differ in too many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelkit.operators.components import connected_components
@@ -35,8 +37,11 @@ FRAGMENTS = 8
 HUB_ROUNDS = 2
 FREQUENT = 8  # documents from which on an n-gram may be put last
 MOST_FREQUENT = 1 << 20  # n-grams put last at most, so that every task can hold them
-_HELD = 1 << 19  # n-grams a task gathers before it sends them off
+_HELD = 1 << 17  # n-grams a task gathers before it sends them off
 _PER_BUCKET = 1 << 18
+BEFORE = 24  # shared n-grams looked back for, to meet a pair once
+MAP_BITS = 1024
+MAP = [f"map_{i}" for i in range(MAP_BITS // 64)]
 _SENT_IDS = 2_000_000  # ids of documents to compare that may be sent to every task
 
 
@@ -65,6 +70,15 @@ def _signature(grams: np.ndarray) -> int:
     return int(mix(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0])
 
 
+def _map(grams: np.ndarray) -> np.ndarray:
+    """``MAP_BITS`` bits as numbers, of which each n-gram flips one.
+
+    Two maps differ in no more bits than their sets differ in n-grams.
+    """
+    flips = np.bincount((grams & np.uint64(MAP_BITS - 1)).astype(np.int64), minlength=MAP_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _prefix_length(n: int) -> int:
     return n - -(-n * PERCENT // 100) + 1
 
@@ -247,29 +261,46 @@ def linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     return total.where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
-def _to_one_hub(lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one set per n-gram, another one each turn, with its sets of other components.
+def _to_hubs(lists: DataFrame, turn: int) -> DataFrame:
+    """Pairs of two sets per n-gram, the hubs, with its sets of other components.
 
-    Only pairs that meet often enough to be similar, as a rule; the last round makes up for it.
+    One hub is the set that shares most of its first n-grams: what near copies were made from is similar to
+    all of them, while two copies may not be. The other one is any set, a new one each turn. Only
+    pairs that meet often enough to be similar, as a rule; the last round makes up for it.
     """
-    hub = F.struct(F.xxhash64("sig", F.lit(turn)).alias("order"), "sig", "component", "n")
-    met = lists.join(_mixed(lists, F.min(hub).alias("hub")), "gram").where("component != hub.component")
+    random = F.xxhash64("sig", F.lit(turn))
+    central, any_set = (
+        F.struct(*order, "sig", "component", "n") for order in ([(-F.col("held") / F.col("n")).alias("order"), random.alias("then")], [F.lit(0.0).alias("order"), random.alias("then")])
+    )
+    hubs = _mixed(lists, F.min(central).alias("one"), F.min(any_set).alias("two"))
+    hubs = hubs.select("gram", F.explode(F.array("one", "two")).alias("hub"))
+    met = lists.join(hubs, "gram").where("component != hub.component")
     return _counted(met, "sig", "n", "hub.sig", "hub.n").where(10 * F.col("met") >= F.least("n_a", "n_b"))
 
 
-def _all_apart(lists: DataFrame) -> DataFrame:
-    """All pairs of different components that can be similar, given where their first shared n-gram lies.
+def _all_apart(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of different components that can be similar.
 
-    All that two sets share follows that n-gram in both, so enough n-grams must follow. A
-    similar pair passes at its first shared n-gram; later ones need not pass.
+    All that two sets share follows their first shared n-gram in both, so enough n-grams must follow
+    it. And similar sets differ in few n-grams, so their maps differ in few bits. A
+    similar pair passes at its first shared n-gram; where both sets hold another one shortly
+    before, the pair is known already.
     """
+    shortly_before = Window.partitionBy("sig").orderBy("place").rowsBetween(-BEFORE, -1)
     mixed = lists.join(_mixed(lists).select("gram"), "gram", "left_semi")
+    mixed = stage(mixed.withColumn("before", F.collect_list("gram").over(shortly_before)), "mixed-ngrams")
+    maps = sets.join(mixed.select("sig").distinct(), "sig", "left_semi").select("sig", *MAP).dropDuplicates(["sig"])
+    mixed = mixed.join(maps, "sig")
     left, right = (
-        mixed.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("sig", "component", "n", "place"))) for side in "xy"
+        mixed.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("sig", "component", "n", "place", "before", *MAP))) for side in "xy"
     )
+    both = F.col("n_x") + F.col("n_y")
     rest = F.least(F.col("n_x") - F.col("place_x"), F.col("n_y") - F.col("place_y"))
-    enough = (100 + PERCENT) * rest >= PERCENT * (F.col("n_x") + F.col("n_y"))
-    met = left.join(right, "gram").where("sig_x < sig_y AND component_x != component_y").where(enough)
+    enough = (100 + PERCENT) * rest >= PERCENT * both
+    differing = reduce(Column.__add__, (F.bit_count(F.col(f"{m}_x").bitwiseXOR(F.col(f"{m}_y"))) for m in MAP))
+    alike = (100 + PERCENT) * differing <= (100 - PERCENT) * both
+    apart = F.expr("sig_x < sig_y AND component_x != component_y")
+    met = left.join(right, (left["gram"] == right["gram"]) & apart & enough & alike & ~F.arrays_overlap("before_x", "before_y"))
     return _counted(met, "sig_x", "n_x", "sig_y", "n_y")
 
 
@@ -322,12 +353,16 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             sets = shingle_sets(batch.column("text"))
             sigs = [_signature(s) if len(s) else None for s in sets]
             sizes = [len(s) for s in sets]
+            maps = np.array([_map(s) for s in sets]).reshape(-1, len(MAP)).T
             yield pa.record_batch(
-                [batch.column("id"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(sigs, pa.int64())],
-                ["id", "key", "n", "sig"],
+                [batch.column("id"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(sigs, pa.int64()), *map(pa.array, maps)],
+                ["id", "key", "n", "sig", *MAP],
             )
 
-    sets = stage(texts.mapInArrow(summarize, texts.select("id", "key").schema.add("n", "long").add("sig", "long")), "shingle-sets")
+    schema = texts.select("id", "key").schema
+    for name in ("n", "sig", *MAP):
+        schema.add(name, "long")
+    sets = stage(texts.mapInArrow(summarize, schema), "shingle-sets")
     total = sets.agg(F.sum("n")).first()[0] or 0
     bits = min(16, max(8, (total // _PER_BUCKET).bit_length()))
     only_text = texts.select("text")
@@ -336,7 +371,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     by_id = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")  # rows without an id come last
     one_each = sets.where("sig IS NOT NULL").groupBy("sig").agg(F.min(by_id).alias("first"), F.first("n").alias("n"))
     one_each = stage(one_each, "distinct-sets")
-    shared = stage(shared.join(one_each.select("sig", "n"), "sig"), "shared-ngrams")
+    held = F.count(F.lit(1)).over(Window.partitionBy("sig"))
+    shared = stage(shared.join(one_each.select("sig", "n"), "sig").withColumn("held", held), "shared-ngrams")
 
     def similar(pairs: DataFrame) -> DataFrame:
         compared = pairs.select(F.col("a").alias("sig")).union(pairs.select("b")).distinct()
@@ -349,7 +385,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     lists = shared.withColumn("component", F.col("sig"))
     for turn in range(HUB_ROUNDS + 1):
         last = turn == HUB_ROUNDS
-        pairs = _all_apart(lists) if last else _to_one_hub(lists, turn)
+        pairs = _all_apart(lists, sets) if last else _to_hubs(lists, turn)
         pairs = stage(pairs.select("a", "b"), "pairs")
         if pairs.isEmpty():
             continue
