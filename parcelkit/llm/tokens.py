@@ -33,23 +33,28 @@ class TokenIds:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}  # hash of a segment -> its number
+        self._known = np.zeros(0, np.uint64)  # hashes of segments, sorted
+        self._numbers = np.zeros(0, np.int64)  # and the number of each
         self._ids = np.zeros(1 << 20, np.uint32)
         self._starts = np.zeros(_REMEMBERED * 2, np.int64)  # of each number's ids; the next is its end
         self._used = 0
 
-    def _learn(self, key: int, segment: bytes) -> int:
-        text = segment.decode()
-        ids = self._encoding.encode(text, allowed_special="all") if "<|" in text else self._encoding.encode_ordinary(text)
-        number = self._known[key] = len(self._known)
-        end = self._used + len(ids)
-        while end > len(self._ids):
-            self._ids = np.concatenate((self._ids, np.zeros_like(self._ids)))
-        if number + 2 > len(self._starts):
-            self._starts = np.concatenate((self._starts, np.zeros_like(self._starts)))
-        self._ids[self._used : end] = ids
-        self._starts[number + 1] = self._used = end
-        return number
+    def _learn(self, hashes: np.ndarray, segments: list[bytes]) -> None:
+        """Keep the ids of new ``segments``, given their sorted hashes."""
+        numbers = np.arange(len(segments)) + len(self._known)
+        for number, segment in zip(numbers.tolist(), segments, strict=True):
+            text = segment.decode()
+            ids = self._encoding.encode(text, allowed_special="all") if "<|" in text else self._encoding.encode_ordinary(text)
+            end = self._used + len(ids)
+            while end > len(self._ids):
+                self._ids = np.concatenate((self._ids, np.zeros_like(self._ids)))
+            if number + 2 > len(self._starts):
+                self._starts = np.concatenate((self._starts, np.zeros_like(self._starts)))
+            self._ids[self._used : end] = ids
+            self._starts[number + 1] = self._used = end
+        places = np.searchsorted(self._known, hashes)
+        self._known = np.insert(self._known, places, hashes)
+        self._numbers = np.insert(self._numbers, places, numbers)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin and end; null is empty."""
@@ -69,13 +74,10 @@ class TokenIds:
         edges = np.flatnonzero(cut)
         hashes = hash_segments(data, edges)
         distinct, first, places = np.unique(hashes, return_index=True, return_inverse=True)
-        known = self._known
-        numbers = np.array(
-            [
-                known[key] if key in known else self._learn(key, data[edges[i] : edges[i + 1]].tobytes())
-                for key, i in zip(distinct.tolist(), first.tolist(), strict=True)
-            ]
-        )[places]
+        new = np.isin(distinct, self._known, assume_unique=True, invert=True)
+        if new.any():
+            self._learn(distinct[new], [data[edges[i] : edges[i + 1]].tobytes() for i in first[new].tolist()])
+        numbers = self._numbers[np.searchsorted(self._known, distinct)][places]
         starts = self._starts[numbers]
         lengths = self._starts[numbers + 1] - starts
         ends = np.concatenate(([0], np.cumsum(lengths)))
