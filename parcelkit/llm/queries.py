@@ -113,9 +113,14 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is left without passages that occur more than once."""
+    """What is left of each document without passages that occur more than once.
+
+    ``text`` leaves out characters that a cut went through; the digest is of all remaining bytes.
+    """
     found = repeated_text.remove_repeats(read_documents(spark, folder))
-    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    text = F.try_validate_utf8(F.col("kept").cast("string"))
+    valid = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
+    return found.withColumn("text", valid).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
