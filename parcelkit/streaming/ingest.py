@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +31,11 @@ from parcelkit.operators.records import PARCEL_SPEC, FieldRule, assemble_fields,
 from parcelkit.operators.reports import reject_reasons
 from parcelkit.plans import commits
 
+PROGRESS = "processed bigint, accepted bigint"
+# Keeps state on local disk and in snapshots of the checkpoint, not on the executors' heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_page_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed detail pages as a stream, oldest files first, with the declared page schema."""
     reader = spark.readStream.schema(schemas.PAGES)
@@ -52,15 +57,33 @@ def _batch_path(out: str, stream: str, batch: int, attempt: str) -> str:
     return f"{out}/{stream}/batch={batch}/attempt={attempt}"
 
 
+def _progress_path(out: str, batch: str, attempt: str) -> str:
+    return f"{out}/progress/batch={batch}/attempt={attempt}"
+
+
+def _write_counted(outcomes: DataFrame, path: str, progress: str) -> None:
+    """Write ``outcomes``, and how many rows were processed and accepted, counted as they are written."""
+    seen = Observation()
+    accepted = F.count_if(F.col("error").isNull())
+    outcomes.observe(seen, F.count(F.lit(1)).alias("processed"), accepted.alias("accepted")).write.parquet(path)
+    counts = [(seen.get["processed"], seen.get["accepted"])]
+    outcomes.sparkSession.createDataFrame(counts, PROGRESS).coalesce(1).write.parquet(progress)
+
+
 def _writer(out: str, stream: str, transform=None):
+    """Writes each batch and commits it; ``transform`` makes outcomes of it, whose progress is kept."""
+
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         # A replayed batch is read and written again: its state must reach Spark's checkpoint.
         rows = transform(batch_df) if transform is not None else batch_df
         attempt = uuid.uuid4().hex[:12]
-        rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(
-            _batch_path(out, stream, batch_id, attempt)
-        )
+        rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        path = _batch_path(out, stream, batch_id, attempt)
+        if transform is not None:
+            _write_counted(rows, path, _progress_path(out, str(batch_id), attempt))
+        else:
+            rows.write.parquet(path)
         _commit(spark, out, stream, batch_id, attempt)
 
     return write_batch
@@ -79,6 +102,8 @@ def current(log: DataFrame, key: str) -> DataFrame:
 
 
 def _run(query_df: DataFrame, name: str, checkpoint: str, write_batch, output_mode: str = "update") -> StreamingQuery:
+    # A stream that was started with another store goes on with the one its checkpoint names.
+    query_df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     q = (
         query_df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -201,7 +226,7 @@ def finish_tax_stream(spark: SparkSession, work: DataFrame, out: str) -> None:
     attempt = commits.new_attempt()
     if cur is not None:
         rows = rows.select(*cur.columns)
-    rows.write.parquet(f"{out}/final/attempt={attempt}")
+    _write_counted(rows, f"{out}/final/attempt={attempt}", _progress_path(out, "final", attempt))
     commits.commit(spark, out, "final", attempt)
 
 
@@ -221,16 +246,20 @@ def current_reject_reasons(spark: SparkSession, out: str) -> DataFrame:
 def batch_progress_of_stream(spark: SparkSession, out: str) -> DataFrame:
     """Per committed micro-batch: worklist rows (re)processed, accepted and rejected, with running totals.
 
-    What the last finish found missing counts as one more batch.
+    Read from the counts kept with each batch, not from its rows. What the last finish found
+    missing counts as one more batch.
     """
-    from pyspark.sql import Window
-
-    last = max([b for b, _ in _committed(spark, out, "outcomes")], default=-1)
-    log = _with_final(spark, out, last + 1)
-    per = log.groupBy("_batch").agg(
-        F.count(F.lit(1)).alias("processed"),
-        F.count_if(F.col("error").isNull()).alias("accepted"),
-        F.count_if(F.col("error").isNotNull()).alias("rejected"),
+    kept = [(batch, _progress_path(out, str(batch), attempt)) for batch, attempt in _committed(spark, out, "outcomes")]
+    final = commits.committed(spark, out, prefix="final", latest=True)
+    if final:
+        kept.append((max((batch for batch, _ in kept), default=-1) + 1, _progress_path(out, "final", final["final"])))
+    places = spark.createDataFrame(kept, "_batch long, path string")
+    counts = spark.read.schema(PROGRESS).parquet(*(path for _, path in kept)) if kept else spark.createDataFrame([], PROGRESS)
+    from_file = F.regexp_extract(F.col("_metadata.file_path"), "attempt=([^/]+)", 1) if kept else F.lit(None)
+    per = (
+        counts.withColumn("attempt", from_file)
+        .join(places.withColumn("attempt", F.regexp_extract("path", "attempt=([^/]+)", 1)), "attempt")
+        .withColumn("rejected", F.col("processed") - F.col("accepted"))
     )
     upto = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per.select(

@@ -48,6 +48,13 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     ingest.finish_tax_stream(spark, work, out)
     assert ingest.read_log(spark, out, "outcomes").count() == n_log
     assert same(q.reject_reasons(spark, FOLDER), ingest.current_reject_reasons(spark, out))
+    progress = ingest.batch_progress_of_stream(spark, out).collect()
+    logged = ingest.read_log(spark, out, "outcomes").groupBy("_batch").agg(F.count(F.lit(1)), F.count_if(F.col("error").isNull()))
+    assert [tuple(p)[:3] for p in progress[:-1]] == sorted(map(tuple, logged.collect()))
+    missing = batch.rejects.where("error IN ('page_missing', 'bad_key')").count()
+    assert (progress[-1].processed, progress[-1].accepted) == (missing, 0)
+    assert progress[-1].cum_processed == sum(p.processed for p in progress)
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_stream_goes_on_after_a_finish_and_replays_committed_batches(spark):
