@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -106,10 +107,11 @@ def close_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its personal data replaced by surrogates.
 
-    The key comes from the session setting ``parcelkit.pii.key``; set a secret one to publish texts.
+    The key comes from the session setting ``parcelkit.pii.key``. Without it each run draws its own,
+    so that nobody can undo the surrogates, but those of two runs differ.
     """
-    key = spark.conf.get("parcelkit.pii.key", "unset").encode()
-    return pii.pseudonymize(read_documents(spark, folder), key)
+    key = spark.conf.get("parcelkit.pii.key", None)
+    return pii.pseudonymize(read_documents(spark, folder), key.encode() if key else secrets.token_bytes(32))
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,7 +112,10 @@ def _texts_by_row(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
     rows.repartition(n, "row").write.bucketBy(n, "row").option("path", new_work_dir(spark, "texts")).saveAsTable(name)
-    return spark.table(name)
+    texts = spark.table(name)
+    # What is read from now on is known; the files stay, as the table does not own them.
+    spark.sql(f"DROP TABLE {name}")
+    return texts
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
