@@ -29,14 +29,15 @@ def fetch_metadata(pages: DataFrame) -> DataFrame:
     """One row per distinct fetch: ``url, page_id, fetched_at, http_status, has_html, usable``.
 
     Copies of a page_id are collapsed with a partial aggregation; the body is
-    reduced to a null flag before the shuffle.
+    reduced to a null flag before the shuffle. Of parsed pages, no content is read.
     """
+    has_html = F.col("parse_ok" if "parse_ok" in pages.columns else "html").isNotNull()
     slim = pages.select(
         "url",
         "page_id",
         "fetched_at",
         "http_status",
-        F.col("html").isNotNull().alias("has_html"),
+        has_html.alias("has_html"),
     )
     return (
         slim.groupBy("url", "page_id")
@@ -105,17 +106,26 @@ def attach_pages(worklist: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def usable_panels_of(pages: DataFrame, titles: list[str]) -> DataFrame:
+    """``page_id, url, fetched_at, parse_ok, panels`` of every usable fetch.
+
+    Pages that are parsed already (they have ``panels``) are taken as they are.
+    """
+    keep = ["page_id", "url", "fetched_at"]
+    if "panels" in pages.columns:
+        return pages.where(is_usable(html="parse_ok")).select(*keep, "parse_ok", "panels")
+    return parse_pages(pages.where(is_usable()), keep=keep, titles=titles)
+
+
 def page_fields(pages: DataFrame, spec: list[FieldRule] = PARCEL_SPEC) -> DataFrame:
-    """Parse every usable fetch and read the spec's fields from it.
+    """Read the spec's fields from every usable fetch, stored as HTML or parsed already.
 
     One row per usable fetch (copies included; they are identical):
     ``page_id, url, fetched_at, parse_ok``, one text column per rule and
     ``field_error``. The parse runs in the scan's stage; only this small result
     is shuffled afterwards.
     """
-    usable = pages.where(is_usable())
-    parsed = parse_pages(usable, keep=["page_id", "url", "fetched_at"], titles=spec_titles(spec))
-    return assemble_fields(parsed, spec)
+    return assemble_fields(usable_panels_of(pages, spec_titles(spec)), spec)
 
 
 def latest_page_fields(fields: DataFrame, order: tuple[str, ...] = ("fetched_at", "page_id")) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.functions.text import typed_text
-from parcelkit.operators.html_tables import column_position, parse_pages, table_titled
-from parcelkit.operators.pages import is_usable
+from parcelkit.operators.html_tables import column_position, table_titled
+from parcelkit.operators.pages import usable_panels_of
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,7 @@ def latest_table_rows(pages: DataFrame, title: str, columns: list[ColumnRule]) -
     A cell that does not fit its type is NULL, and so is a column without its header. Pages
     without the table give no rows.
     """
-    parsed = parse_pages(pages.where(is_usable()), keep=["page_id", "url", "fetched_at"], titles=[title])
-    tables = parsed.select("url", "fetched_at", "page_id", F.struct(table_titled(title).alias("table")).alias("page"))
+    tables = usable_panels_of(pages, [title]).select("url", "fetched_at", "page_id", F.struct(table_titled(title).alias("table")).alias("page"))
     latest = tables.groupBy("url").agg(F.max_by("page", F.struct("fetched_at", "page_id")).alias("page"))
     rows = latest.select("url", F.col("page.table").alias("table"), F.posexplode("page.table.rows").alias("row", "cells"))
     return rows.select("url", F.col("row").cast("int").alias("row"), *(_cell(rule) for rule in columns))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelkit import schemas
 from parcelkit.operators import archive as arch
 from parcelkit.operators import history, pages as pg, reports, study
-from parcelkit.operators.html_tables import extract_panels, extract_table_cells, parse_pages, resolve_panels
+from parcelkit.operators.html_tables import extract_panels, extract_table_cells, resolve_panels
 from parcelkit.operators.owners import owner_groups as grouped_owners
 from parcelkit.operators.profile import infer_column_types, profile
 from parcelkit.operators.records import PARCEL_SPEC, typed_fields
@@ -25,6 +25,7 @@ from parcelkit.operators.slices import assign_batches, batch_progress as slice_p
 from parcelkit.operators.table_rows import TAX_HISTORY, TAX_HISTORY_TITLE, latest_table_rows
 from parcelkit.operators.worklist import listing_keys as keys_of_listing
 from parcelkit.operators.worklist import worklist as build_work
+from parcelkit.plans.page_store import add_pages, read_store
 from parcelkit.plans.sliced_run import run_with_profiles
 from parcelkit.plans.tax_run import TaxRun, open_run, refresh_tax_job, run_tax_job
 from parcelkit.session import new_work_dir, stage, tune
@@ -36,6 +37,8 @@ RAW_FIELDS = [r.name for r in PARCEL_SPEC]
 
 _made: dict[tuple, str] = {}
 _made_lock = threading.Lock()
+_stores: dict[tuple, tuple[str, set]] = {}
+_store_lock = threading.Lock()
 
 
 def _made_once(
@@ -54,11 +57,30 @@ def _made_once(
     return out
 
 
+def stored_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's pages, parsed once per session; later calls parse only pages in added files.
+
+    Where an earlier file is gone or changed, all are parsed anew.
+    """
+    tune(spark)
+    folder = folder.rstrip("/")
+    files = set(files_of(spark, f"{folder}/parcel_pages.parquet"))
+    key = (spark.sparkContext.applicationId, folder)
+    with _store_lock:
+        root, taken_in = _stores.get(key, (None, set()))
+        if root is None or not taken_in <= files:
+            root, taken_in = new_work_dir(spark, "page-store"), None
+        if taken_in != files:
+            add_pages(spark, root, read_pages(spark, folder))
+            _stores[key] = (root, files)
+    return read_store(spark, root)
+
+
 def tax_run(spark: SparkSession, folder: str, fresh: bool = False) -> TaxRun:
     """The session's run of the batch job over the folder's present files (run once, then reused)."""
 
     def make() -> str:
-        return run_tax_job(spark, read_listing(spark, folder), read_pages(spark, folder)).out_dir
+        return run_tax_job(spark, read_listing(spark, folder), stored_pages(spark, folder)).out_dir
 
     return open_run(spark, _made_once(spark, folder, "run", ["parcel_listing", "parcel_pages"], make, fresh))
 
@@ -68,7 +90,7 @@ def refreshed_run(spark: SparkSession, folder: str, fresh: bool = False) -> TaxR
 
     def make() -> str:
         listing = read_listing(spark, folder)
-        first = run_tax_job(spark, listing, read_pages(spark, folder))
+        first = run_tax_job(spark, listing, stored_pages(spark, folder))
         return refresh_tax_job(spark, first.out_dir, listing, read_pages(spark, folder, "followup_pages")).out_dir
 
     tables = ["parcel_listing", "parcel_pages", "followup_pages"]
@@ -139,18 +161,8 @@ def listing_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct fetch with its metadata and whether it has a body.
-
-    Written once per session and state of the folder, so metadata reports do not read the
-    page bodies again.
-    """
-
-    def make() -> str:
-        out = new_work_dir(spark, "fetch-index")
-        pg.fetch_metadata(read_pages(spark, folder)).write.parquet(out)
-        return out
-
-    return spark.read.parquet(_made_once(spark, folder, "fetch-index", ["parcel_pages"], make))
+    """One row per distinct fetch with its metadata and whether it has a body."""
+    return pg.fetch_metadata(stored_pages(spark, folder))
 
 
 def latest_usable_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,31 +181,20 @@ def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pg.orphan_pages(fetch_index(spark, folder), _work(spark, folder))
 
 
-def _parsed_stored_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct stored page with a body, parsed once and written as a table.
-
-    Copies of a page_id are collapsed after the parse, on the parsed rows.
-    """
-
-    def make() -> str:
-        out = new_work_dir(spark, "parsed-pages")
-        pages = read_pages(spark, folder).where(F.col("html").isNotNull())
-        parse_pages(pages, keep=["page_id", "url", "http_status"]).dropDuplicates(["page_id"]).write.parquet(out)
-        return out
-
-    return spark.read.parquet(_made_once(spark, folder, "parsed-pages", ["parcel_pages"], make))
+def _pages_with_body(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_pages(spark, folder).where("parse_ok IS NOT NULL")
 
 
 def page_panels(spark: SparkSession, folder: str) -> DataFrame:
-    return extract_panels(_parsed_stored_pages(spark, folder))
+    return extract_panels(_pages_with_body(spark, folder))
 
 
 def page_table_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return extract_table_cells(_parsed_stored_pages(spark, folder))
+    return extract_table_cells(_pages_with_body(spark, folder))
 
 
 def page_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return resolve_panels(_parsed_stored_pages(spark, folder))
+    return resolve_panels(_pages_with_body(spark, folder))
 
 
 def panel_title_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +208,7 @@ def panel_title_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_failed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages with a body that the HTML reader cannot read at all."""
-    parsed = _parsed_stored_pages(spark, folder)
+    parsed = _pages_with_body(spark, folder)
     return parsed.where(~F.col("parse_ok")).select("page_id", "url", "http_status")
 
 
@@ -240,15 +241,13 @@ def spec_driven_extraction(spark: SparkSession, folder: str) -> DataFrame:
         FieldRule("last_history_year", "Tax History", ("column", "Year", 0), ("raw",), "int"),
         FieldRule("last_history_billed", "Tax History", ("column", "Billed", 0), ("strip", "$"), "decimal(18,2)"),
     ]
-    tune(spark)
-    fields = page_fields(read_pages(spark, folder), spec).dropDuplicates(["page_id"])
+    fields = page_fields(stored_pages(spark, folder), spec)
     return fields.select("page_id", "url", *typed_fields(spec), F.col("field_error").alias("error"))
 
 
 def tax_history(spark: SparkSession, folder: str) -> DataFrame:
     """Prior-year tax rows printed on each url's latest usable page, typed."""
-    tune(spark)
-    return latest_table_rows(read_pages(spark, folder), TAX_HISTORY_TITLE, TAX_HISTORY)
+    return latest_table_rows(stored_pages(spark, folder), TAX_HISTORY_TITLE, TAX_HISTORY)
 
 
 # --- the batch job and its outcomes -----------------------------------------
@@ -464,9 +463,8 @@ def unpaid_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def slice_cumulative_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Run the job in ten slices; after each slice, profile the records and rejects accumulated so far."""
-    tune(spark)
     out = new_work_dir(spark, "sliced-run")
-    return run_with_profiles(spark, read_listing(spark, folder), read_pages(spark, folder), out)
+    return run_with_profiles(spark, read_listing(spark, folder), stored_pages(spark, folder), out)
 
 
 def tax_computation_check(spark: SparkSession, folder: str) -> DataFrame:
