@@ -7,7 +7,7 @@ lines give identical records, and :func:`distinct_records` keeps one per key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.functions.text import owner_key, strip_ws
@@ -119,15 +119,18 @@ def split_error(error: str = "error") -> tuple[F.Column, F.Column]:
     return code, field
 
 
-def reject_reasons(rejects: DataFrame) -> DataFrame:
-    """Rejects per (code, field): rows, and distinct non-empty parcels."""
+def reject_reasons(rejects: DataFrame, n: Column | None = None) -> DataFrame:
+    """Rejects per (code, field): rows, and distinct non-empty parcels.
+
+    A row counts as ``n`` rejects if given, else as one.
+    """
     code, field = split_error()
     p = F.col("parcel")
     return (
-        rejects.select(code.alias("code"), field.alias("field"), "parcel")
+        rejects.select(code.alias("code"), field.alias("field"), "parcel", (F.lit(1) if n is None else n).alias("n"))
         .groupBy("code", "field")
         .agg(
-            F.count(F.lit(1)).alias("n_rejects"),
+            F.sum("n").cast("bigint").alias("n_rejects"),
             F.count_distinct(F.when(p.isNotNull() & (p != ""), p)).alias("n_parcels"),
         )
     )

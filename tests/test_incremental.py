@@ -11,6 +11,7 @@ from parcelkit.operators.profile import profile
 from parcelkit.operators.worklist import worklist
 from parcelkit.plans import queries as q
 from parcelkit.plans.sliced_run import committed, new_attempt, run_in_slices, slice_attempt_path
+from parcelkit.operators.reports import reject_reasons
 from parcelkit.operators.records import route_outcomes, validate_records
 from parcelkit.sources.tables import read_listing, read_pages
 from parcelkit.streaming import ingest
@@ -63,18 +64,28 @@ def test_stream_goes_on_after_a_finish_and_replays_committed_batches(spark):
     work = worklist(read_listing(spark, FOLDER)).cache()
 
     def go_on():
-        ingest.tax_records_stream(ingest.read_page_stream(spark, landing, 1), work, out, ckpt)
+        ingest.tax_records_stream(ingest.read_page_stream(spark, landing, 1), work, out, ckpt, fold_every=2)
 
-    land(spark, landing, 0, 300)
+    def reasons_are_current():
+        _, rejects = ingest.current_tables(spark, out)
+        assert same(reject_reasons(rejects), ingest.current_reject_reasons(spark, out))
+
+    land(spark, landing, 500, 10**9)
     go_on()
+    reasons_are_current()
+    land(spark, landing, 0, 300)  # a later fetch has come already
+    go_on()
+    reasons_are_current()
     ingest.finish_tax_stream(spark, work, out)
     # Spark's own commit of the last batch is lost after ours was written.
     last = max(int(name) for name in os.listdir(f"{ckpt}/commits") if name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         os.rename(f"{ckpt}/commits/{name}", f"{root}/lost{name}")
-    land(spark, landing, 300, 10**9)
+    land(spark, landing, 300, 500)
     go_on()
+    reasons_are_current()
     ingest.finish_tax_stream(spark, work, out)
+    reasons_are_current()
     records, rejects = ingest.current_tables(spark, out)
     batch = q.tax_run(spark, FOLDER)
     assert same(batch.records, records)
