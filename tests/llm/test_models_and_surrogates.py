@@ -1,10 +1,12 @@
 """Classifiers by held-out accuracy, surrogates by their promises."""
 
+import re
+
 import pytest
 
 from llm_rows import edited, prose
 from parcelkit.llm import quality_classifier, toxicity
-from parcelkit.llm.pii import pseudonymize, replace_entities, surrogate
+from parcelkit.llm.pii import GIVEN, pseudonymize, replace_entities, surrogate
 
 
 @pytest.mark.parametrize(
@@ -60,3 +62,42 @@ def test_texts_without_entities_stay(docs, rows, empty):
     got = sorted(((r.doc_id, r.text) for r in pseudonymize(docs, b"k").collect()), key=repr)
     assert got == sorted(((r[0], r[1]) for r in rows), key=repr)
     assert pseudonymize(empty, b"k").count() == 0
+
+
+def test_every_kind_is_replaced_by_its_like(spark):
+    # People, numbers and places made up for the test.
+    entities = {
+        "GB82 WEST 1234 5698 7654 32": r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d",
+        "DE89370400440532013000": r"DE\d{20}",
+        "123-45-6789": r"\d{3}-\d{2}-\d{4}",
+        "2001:db8:0:1::8a2e": r"[0-9a-f:]+",
+        "12 Long Meadow Road": r"\d\d [A-Z][a-z]{3} [A-Z][a-z]{5} Road",
+        "Lindenstraße 7b": r"[A-Z][a-z]{5}straße \d[a-z]",
+        "Laura Brandt": r"[A-Z][a-z]+ [A-Z][a-z]{4}t",
+        "Иван Кузнецов": r"[А-ЯЁ][а-яё]+ [А-Я][а-я]{6}в",
+        "a.b@mail.example.com": r"[a-z]\.[a-z]@[a-z]{4}\.[a-z]{7}\.com",
+        "10.1.2.3": r"[\d.]+",
+        "4111 1111 1111 1111": r"[\d ]{19}",
+        "+1 (555) 555-0100": r"\+1 \(\d{3}\) \d{3}-\d{4}",
+    }
+    texts = [f"We met {entity}, and then {entity} again." for entity in entities]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first, second = ({r.doc_id: r.text for r in pseudonymize(docs, b"k").collect()} for _ in range(2))
+    assert first == second
+    for i, (entity, form) in enumerate(entities.items()):
+        new = re.fullmatch("We met (.*), and then (.*) again.", first[i])
+        assert new and new[1] == new[2] != entity and re.fullmatch(form, new[1]), first[i]
+
+
+def test_given_names_keep_their_gender_and_account_numbers_stay_valid():
+    for key in (b"%d" % i for i in range(30)):
+        for names in map(str.split, GIVEN):
+            new = [surrogate("name", name, key) for name in names]
+            assert sorted(new) == sorted(names) and all(a != b for a, b in zip(names, new, strict=True))
+        new = surrogate("iban", "DE89370400440532013000", key)
+        assert int("".join(str(int(c, 36)) for c in new[4:] + new[:4])) % 97 == 1
+
+
+def test_what_only_looks_like_an_entity_stays():
+    for text in ("at 12:30:45:10 std::a::b", "AB12 CDEF 3456 7890", "John went to Main Street.", "In 1999 the Road was long"):
+        assert replace_entities(text, b"k") == (text, [])
