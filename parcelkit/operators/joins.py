@@ -25,9 +25,9 @@ def join_small(
 
 
 def join_counted(
-    big: DataFrame, lookup: DataFrame, on: str, rows: str = "n_rows", hot_rows: int = HOT_ROWS
+    big: DataFrame, lookup: DataFrame, on: str, rows: str = "n_rows", hot_rows: int = HOT_ROWS, how: str = "inner"
 ) -> DataFrame:
-    """Inner join of ``big`` to ``lookup``, which has one row per key and says in ``rows`` how often ``big`` has it.
+    """Join of ``big`` to ``lookup`` (inner or left), which has one row per key and says in ``rows`` how often ``big`` has it.
 
     A key in more than ``hot_rows`` rows is not shuffled: such keys are few, at most one in
     ``hot_rows`` rows of ``big``, and go to every task if ``join_small`` allows. So one key
@@ -35,7 +35,7 @@ def join_counted(
     """
     often = lookup.where(F.col(rows) > hot_rows)
     if often.isEmpty():
-        return big.join(lookup.drop(rows), on)
+        return big.join(lookup.drop(rows), on, how)
     hot = join_small(big, often.drop(rows), on)
     others = join_small(big, often.select(on), on, "left_anti")
-    return hot.unionByName(others.join(lookup.where(F.col(rows) <= hot_rows).drop(rows), on))
+    return hot.unionByName(others.join(lookup.where(F.col(rows) <= hot_rows).drop(rows), on, how))
