@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.llm.word_hashing import hash_prefixes, mix
+from parcelkit.operators.joins import join_counted
 from parcelkit.session import new_work_dir, ship_package, stage
 
 LENGTH = 400
@@ -160,11 +161,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     for width, next_width in zip(WIDTHS, (*WIDTHS[1:], None), strict=True):
         ranges = stage(ranges, f"ranges-{width}")
         own = F.struct("row", "anchor", "low")
-        cores = ranges.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+        cores = ranges.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         wholes = ranges.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min(own).alias("first")).where("n > 1")
+        # Copies of one text may hold a large share of all ranges, in few buckets.
+        common = join_counted(ranges, stage(cores, f"cores-{width}"), "core", "n")
         judged = stage(
-            ranges.join(cores, "core")
-            .join(wholes.drop("n"), "whole", "left")
+            join_counted(common, stage(wholes, f"wholes-{width}"), "whole", "n", how="left")
             .select("row", "anchor", "low", "high", "core", F.col("first").isNotNull().alias("again"), (own == F.col("first")).alias("first")),
             f"judged-{width}",
         )
