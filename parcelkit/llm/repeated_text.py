@@ -166,7 +166,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # Copies of one text may hold a large share of all ranges, in few buckets.
         common = join_counted(ranges, stage(cores, f"cores-{width}"), "core", "n")
         judged = stage(
-            join_counted(common, stage(wholes, f"wholes-{width}"), "whole", "n", how="left")
+            common.join(wholes.drop("n"), "whole", "left")
             .select("row", "anchor", "low", "high", "core", F.col("first").isNotNull().alias("again"), (own == F.col("first")).alias("first")),
             f"judged-{width}",
         )
