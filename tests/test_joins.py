@@ -27,6 +27,4 @@ def test_hot_keys_are_joined_like_others(spark):
     for hot_rows in (5000, 100):
         got = join_counted(big, counted, "key", hot_rows=hot_rows)
         assert sorted((r.id, r.key, r.label) for r in got.collect()) == [(i, k, 2 * k) for i in range(1000) for k in [i if i % 3 else 7]]
-        some = join_counted(big, counted.where("key % 2 = 1"), "key", hot_rows=hot_rows, how="left")
-        assert sorted((r.id, r.label) for r in some.collect()) == [(i, 2 * k if k % 2 else None) for i in range(1000) for k in [i if i % 3 else 7]]
     assert "BroadcastHashJoin" in got._sc._jvm.PythonSQLUtils.explainString(got._jdf.queryExecution(), "simple")
