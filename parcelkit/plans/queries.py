@@ -161,8 +161,14 @@ def listing_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct fetch with its metadata and whether it has a body."""
-    return pg.fetch_metadata(stored_pages(spark, folder))
+    """One row per distinct fetch with its metadata and whether it has a body; written once, without any parse."""
+
+    def make() -> str:
+        out = new_work_dir(spark, "fetch-index")
+        pg.fetch_metadata(read_pages(spark, folder)).write.parquet(out)
+        return out
+
+    return spark.read.parquet(_made_once(spark, folder, "fetch-index", ["parcel_pages"], make))
 
 
 def latest_usable_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,15 @@ def test_a_second_run_parses_nothing(spark, monkeypatch):
         assert query(spark, FOLDER).count()
 
 
+def test_fetch_reports_parse_no_page(spark, monkeypatch):
+    def parse(*args):
+        raise AssertionError("pages were parsed")
+
+    monkeypatch.setattr(q, "stored_pages", parse)
+    for query in (q.latest_usable_pages, q.attach_pages, q.fetch_status_summary, q.orphan_pages):
+        assert query(spark, FOLDER).count()
+
+
 def test_fields_of_another_layout_are_the_texts_on_the_page(spark):
     found = {r.page_id: r for r in q.spec_driven_extraction(spark, FOLDER).where("error IS NULL").collect()}
     pages = read_pages(spark, FOLDER).where(is_usable()).dropDuplicates(["page_id"]).collect()
