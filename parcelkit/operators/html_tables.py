@@ -1,8 +1,8 @@
 """Titled tables out of stored HTML pages, as one Spark job over a table of pages.
 
 The parse runs through ``mapInArrow`` in the same stage as the Parquet scan, so
-raw HTML is never shuffled: every later step (dedupe of copies, choosing the
-latest fetch, joining to the worklist) works on the much smaller parsed result.
+raw HTML is shuffled only where its files would leave cores idle: every later step (dedupe of copies,
+choosing the latest fetch, joining to the worklist) works on the much smaller parsed result.
 Filters and column pruning do not cross ``mapInArrow``, so callers filter and
 select before parsing and pass the titles they need.
 
@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from parcelkit import schemas
 
+TASKS_PER_CORE = 4
 PANELS_FIELD = StructField("panels", ArrayType(schemas.PANEL))
 
 
@@ -41,6 +42,8 @@ def _panels_arrow_type():
 
 def _parser(html_col: str, keep: list[str], titles: frozenset[str] | None):
     def parse_batches(batches):
+        import gc
+
         import pyarrow as pa
 
         from parcelkit.operators.html_reader import read_panels
@@ -50,17 +53,21 @@ def _parser(html_col: str, keep: list[str], titles: frozenset[str] | None):
             html_values = batch.column(batch.schema.get_field_index(html_col)).to_pylist()
             ok: list[bool | None] = []
             panels: list[list | None] = []
-            for html in html_values:
-                if html is None:
-                    ok.append(None)
-                    panels.append(None)
-                    continue
-                try:
-                    panels.append(read_panels(html, titles))
-                    ok.append(True)
-                except Exception:
-                    panels.append(None)
-                    ok.append(False)
+            gc.disable()  # trees have no cycles, and looking for some takes half of the time
+            try:
+                for html in html_values:
+                    if html is None:
+                        ok.append(None)
+                        panels.append(None)
+                        continue
+                    try:
+                        panels.append(read_panels(html, titles))
+                        ok.append(True)
+                    except Exception:
+                        panels.append(None)
+                        ok.append(False)
+            finally:
+                gc.enable()
             columns = [batch.column(batch.schema.get_field_index(k)) for k in keep]
             columns += [pa.array(ok, pa.bool_()), pa.array(panels, type=panels_type)]
             yield pa.RecordBatch.from_arrays(columns, names=keep + ["parse_ok", "panels"])
@@ -89,23 +96,22 @@ def parse_pages(
     )
     source = pages.select(*keep, html_col)
     if spread and not source.isStreaming:
-        source = spread_for_parse(source)
+        source = spread_for_parse(source, html_col)
     return source.mapInArrow(_parser(html_col, keep, title_set), out_schema)
 
 
-def spread_for_parse(pages: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core.
+def spread_for_parse(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """Deal the pages evenly to a few tasks per core if one split holds more HTML than a core's share.
 
-    A large archive already scans as many splits, and is parsed where it is
-    read; only an input with fewer splits than the cluster has cores (a small
-    table stored as one row group) is spread out first, so the HTML shuffle
-    happens only when the data is small.
+    A file with one row group is one task, and long pages lie together. Parsed where it is read,
+    such a file keeps one core busy long after the others. Adding up lengths takes little time beside the parse.
     """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= target:
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    splits = pages.groupBy(F.spark_partition_id().alias("split")).agg(F.sum(F.octet_length(html_col)).alias("size"))
+    largest, total = splits.agg(F.max("size"), F.sum("size")).first()
+    if (largest or 0) * cores <= (total or 0):
         return pages
-    key = "page_id" if "page_id" in pages.columns else pages.columns[0]
-    return pages.repartition(target, key)
+    return pages.repartition(TASKS_PER_CORE * cores, "page_id" if "page_id" in pages.columns else pages.columns[0])
 
 
 def extract_panels(parsed: DataFrame, id_cols: Iterable[str] = ("page_id",)) -> DataFrame:

@@ -44,3 +44,16 @@ def test_html_is_not_shuffled_for_large_inputs(spark):
     from parcelkit.operators.html_tables import spread_for_parse
 
     assert spread_for_parse(pages) is pages
+
+
+def test_long_pages_in_one_split_are_dealt_to_all_cores(spark):
+    from pyspark.sql import functions as F
+
+    from parcelkit.operators.html_tables import spread_for_parse
+
+    splits = spark.sparkContext.defaultParallelism * 2
+    length = F.when(F.col("id") < 100, 10_000).otherwise(10)  # the first split holds all long pages
+    pages = spark.range(0, 100 * splits, 1, splits).select(F.col("id").alias("page_id"), F.repeat(F.lit("x"), length).alias("html"))
+    sizes = spread_for_parse(pages).groupBy(F.spark_partition_id()).agg(F.sum(F.length("html")).alias("size"))
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    assert largest < total / 2
