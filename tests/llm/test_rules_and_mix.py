@@ -9,11 +9,12 @@ from collections import Counter, defaultdict
 import numpy as np
 from llm_rows import prose
 
+from parcelkit.llm import secret_scan
 from parcelkit.llm.bin_completion import least_bins, pack
 from parcelkit.llm.mixing import MAX_EPOCHS, mix_sources, resample
 from parcelkit.llm.packing import pack_documents
 from parcelkit.llm.quality_rules import drop_low_quality, judge
-from parcelkit.llm.secret_scan import scan
+from parcelkit.llm.secret_scan import CHARACTERS, PRIOR, followers, scan
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -84,6 +85,25 @@ def test_random_keys_of_any_alphabet_and_padding(spark):
     assert all(sum(found[i : i + 20]) >= 18 for i in range(0, 100, 20)), found
 
 
+def test_every_text_shows_which_characters_follow_each_other(spark):
+    texts = ["ab, é-ab.\n", "", "a😀 b_c"] + ["xy z"] * 5000 + ["qj"]
+    size = len(CHARACTERS) + 1
+    counts = np.full((size, size), PRIOR / size)
+    for text in texts:
+        places = [0, *(CHARACTERS.find(c) + 1 for c in text)]
+        for a, b in zip(places, places[1:], strict=False):
+            counts[a, b] += 1
+    want = np.log(counts / counts.sum(axis=1, keepdims=True)).ravel()
+    assert np.allclose(followers(spark.createDataFrame([(t,) for t in texts], "text string")), want)
+
+
+def test_a_rare_text_counts_among_many(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(secret_scan, "followers", lambda texts: seen.append(texts.count()) or followers(texts))
+    scan(spark.range(9000).selectExpr("id AS doc_id", "concat('text ', id) AS text")).count()
+    assert seen == [9000]
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     documents = mix_sources(docs, block_tokens=64)[0].toPandas()
     again = mix_sources(docs.repartition(5), block_tokens=64)[0].toPandas()
