@@ -2,12 +2,13 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 from llm_rows import prose
 from pyspark.sql import functions as F
 
 from parcelkit.llm.exact_dedup import drop_duplicates, duplicate_groups
 from parcelkit.llm.ngram_join import drop_near_duplicates, near_duplicates
-from parcelkit.llm.repeated_text import LENGTH, remove_repeats
+from parcelkit.llm.repeated_text import _HELD, LENGTH, _in_batches, remove_repeats
 
 
 def folded(text):
@@ -91,3 +92,11 @@ def test_repeated_passages(docs, rows, empty):
     got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()]
     assert sorted(got) == sorted(want)
     assert remove_repeats(empty).count() == 0
+
+
+def test_ranges_of_long_texts_are_passed_on_in_parts():
+    sizes = [_HELD // 2, 0, 3 * _HELD + 7, 1, _HELD]
+    batches = list(_in_batches((row, [np.arange(n)] * 5) for row, n in enumerate(sizes)))
+    assert max(b.num_rows for b in batches) < 2 * _HELD
+    got = [pair for b in batches for pair in zip(b["row"].to_pylist(), b["anchor"].to_pylist(), strict=True)]
+    assert got == [(row, i) for row, n in enumerate(sizes) for i in range(n)]
