@@ -22,11 +22,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def regex_quote(text: str) -> str:
-    """Escape ``text`` so that a Java regex matches it literally."""
-    return re.escape(text)
-
-
 def strip_ws(c: Column | str) -> Column:
     """Remove white space of any script from both ends (``trim`` removes only spaces)."""
     return F.regexp_replace(_col(c), _OUTER_WS, "")
@@ -64,8 +59,9 @@ def value_after_label(c: Column | str, label: str) -> Column:
     NULL when the cell is NULL or the label does not occur; '' when the label is
     followed by nothing.
     """
-    parts = F.split(_col(c), regex_quote(label), -1)
-    return strip_ws(F.get(parts, 1))
+    text = _col(c)
+    rest = F.substr(text, F.instr(text, label) + F.lit(len(label)))
+    return F.when(has_label(text, label), strip_ws(F.substring_index(rest, label, 1)))
 
 
 def has_label(c: Column | str, label: str) -> Column:
