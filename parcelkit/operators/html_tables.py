@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from parcelkit import schemas
+from parcelkit.session import TASKS_PER_CORE
 
-TASKS_PER_CORE = 4
 PANELS_FIELD = StructField("panels", ArrayType(schemas.PANEL))
 
 

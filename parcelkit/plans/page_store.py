@@ -14,7 +14,7 @@ from parcelkit import schemas
 from parcelkit.operators.html_tables import PANELS_FIELD, parse_pages
 from parcelkit.operators.joins import join_small
 from parcelkit.plans import commits
-from parcelkit.session import stage
+from parcelkit.session import small_splits, stage
 
 KEPT = ["page_id", "url", "fetched_at", "http_status"]
 SCHEMA = StructType([schemas.PAGES[name] for name in KEPT]).add("parse_ok", BooleanType()).add(PANELS_FIELD)
@@ -47,6 +47,7 @@ def add_pages(spark: SparkSession, root: str, pages: DataFrame) -> int:
     copies = placed.select("page_id", "place").join(new.where("n_rows > 1"), "page_id").where("place != first")
     unread = join_small(unread, stage(copies.select("place"), "page-copies"), "place", "left_anti")
     attempt = commits.new_attempt()
-    parse_pages(unread, keep=KEPT).write.parquet(f"{root}/part={attempt}")
+    with small_splits(spark):
+        parse_pages(unread, keep=KEPT).write.parquet(f"{root}/part={attempt}")
     commits.commit(spark, root, f"part-{attempt}", attempt)
     return n_new

@@ -26,7 +26,7 @@ from parcelkit.operators.pages import is_usable, latest_page_fields, page_fields
 from parcelkit.operators.records import PARCEL_SPEC, FieldRule, route_outcomes, type_records, validate_records
 from parcelkit.operators.worklist import DEFAULT_BASE_URL, JOB_TOWNSHIPS, worklist
 from parcelkit.plans import commits
-from parcelkit.session import new_work_dir, stage
+from parcelkit.session import new_work_dir, small_splits, stage
 from parcelkit.sources.tables import read_by_year, write_by_year
 
 
@@ -84,7 +84,8 @@ def run_tax_job(
     def path(table: str) -> str:
         return f"{out}/{table}/attempt={attempt}"
 
-    page_fields(pages, spec).write.parquet(path("fetch_fields"))
+    with small_splits(spark):
+        page_fields(pages, spec).write.parquet(path("fetch_fields"))
     fields = spark.read.parquet(path("fetch_fields"))
     staged = write_outcomes(tax_outcomes(listing, pages, spec, fields=fields), path("outcomes"))
     records, rejects = route_outcomes(staged, spec)

@@ -78,3 +78,18 @@ def test_fields_of_another_layout_are_the_texts_on_the_page(spark):
         if page.page_id in found:
             zoning = re.search(r"<b>\s*Zoning\s*</b>\s*([^<]*)", page.html)
             assert (found[page.page_id].zoning or "").strip() == zoning[1].strip()
+
+
+def test_pages_are_parsed_in_several_tasks_per_core(spark):
+    root = tempfile.mkdtemp(prefix="pages-")
+    cores = spark.sparkContext.defaultParallelism
+    made = spark.range(0, 400 * cores, numPartitions=4 * cores).selectExpr(
+        "id AS page_id",
+        "string(id) AS url",
+        "timestamp'2024-01-01' AS fetched_at",
+        "200 AS http_status",
+        "'<p>Made up for the test.</p>' AS html",
+    )
+    made.write.parquet(f"{root}/landed")
+    assert add_pages(spark, f"{root}/store", spark.read.parquet(f"{root}/landed")) == 400 * cores
+    assert len(read_store(spark, f"{root}/store").inputFiles()) > 2 * cores
